@@ -310,3 +310,66 @@ def empty_variant_report(feed: DataFrame, by: str = "shop") -> tuple[DataFrame,
 def is_missing_brand(c: Column) -> Column:
     return is_blank(c) | (F.lower(F.trim(c)) == "đang cập nhật")
 
+
+
+# Named price bands in VND, both ends inclusive: (name, low, high or None).
+PRICE_BANDS = [
+    ("under_5m", 0, 5_000_000),
+    ("5m_10m", 5_000_000, 10_000_000),
+    ("10m_15m", 10_000_000, 15_000_000),
+    ("15m_30m", 15_000_000, 30_000_000),
+    ("over_30m", 30_000_000, None),
+]
+
+
+def price_bands(df: DataFrame, bands=PRICE_BANDS, price: str = "price") -> DataFrame:
+    """One row per (row, band containing its price); an edge price is in two
+    bands.  The band table is an inline literal, so there is no join."""
+    p = F.col(price)
+    hits = [F.when((p >= lo) & (p <= hi if hi is not None else F.lit(True)), F.lit(name)) for name, lo, hi in bands]
+    return df.withColumn("band", F.explode(F.array_compact(F.array(*hits))))
+
+
+def price_band_summary(df: DataFrame, bands=PRICE_BANDS) -> DataFrame:
+    """Variants and distinct product names per (category, band)."""
+    return (price_bands(df, bands).groupBy("category", "band")
+            .agg(F.count(F.lit(1)).alias("variants"), F.count_distinct("product_name").alias("products")))
+
+
+FACETS_TEXT = ["category", "firmness"]
+FACETS_NUMBER = ["thickness", "width", "length"]
+
+
+def facet_values(df: DataFrame, text=FACETS_TEXT, numbers=FACETS_NUMBER) -> DataFrame:
+    """Sorted distinct non-null choices per search facet: text by code point,
+    numbers numerically (shown in their shortest decimal form)."""
+    parts = [df.select(F.lit(c).alias("facet"), F.col(c).cast("string").alias("value"),
+                       F.lit(None).cast("double").alias("_num")) for c in text]
+    parts += [df.select(F.lit(c).alias("facet"), fields.shortest_number(F.col(c)).alias("value"),
+                        F.col(c).cast("double").alias("_num")) for c in numbers]
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
+    distinct = (long.filter(F.col("value").isNotNull()).groupBy("facet", "value")
+                .agg(F.min("_num").alias("_num")))
+    ranked = dense_position(distinct, ["facet"], ["_num", "value"], name="position")
+    return ranked.select("facet", "value", F.col("position").cast("int"))
+
+
+def display_columns(df: DataFrame) -> DataFrame:
+    """Display text: price label, firmness label, size label and subtitle."""
+    return df.select(
+        "variant_id",
+        fields.price_label(F.col("price")).alias("price_label"),
+        fields.firmness_label(F.col("firmness")).alias("firmness_label"),
+        fields.size_label(F.col("width"), F.col("length"), F.col("thickness")).alias("size_label"),
+        fields.subtitle(F.col("brand"), F.col("material_type")).alias("subtitle"))
+
+
+def sample_n(df: DataFrame, by: str, n: int = 5, seed: int = 42, key: str = "variant_id") -> DataFrame:
+    """Exactly min(n, group size) rows per group without replacement: rows
+    are ordered by a seeded hash of their key, so every row is equally
+    likely and the draw is repeatable.  The per-group limit is applied on
+    the map side before the shuffle."""
+    w = Window.partitionBy(by).orderBy(F.xxhash64(F.lit(seed), F.col(key)), F.col(key))
+    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n).drop("_r")
