@@ -43,3 +43,30 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder below the work folder for one run's output."""
     return os.path.join(work_dir(spark), "mattrix", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers: zip it once per
+    application into the work folder and add it with ``addPyFile``.  Jobs
+    whose Arrow UDFs call package functions do this before planning."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = new_output_dir(spark, "pyfiles")
+    local = out[len("file:"):] if out.startswith("file:") else out
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "mattrix.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
