@@ -71,12 +71,16 @@ def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
 
 def distinct_counts_approx(df: DataFrame, cols: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column in one pass."""
+    """HyperLogLog++ distinct counts per column: one sketch per column group
+    of the unpivoted values, merged across partitions."""
     cols = list(cols or df.columns)
-    row = df.agg(*[F.approx_count_distinct(_value_key(df, c), rsd).alias(f"_d{i}") for i, c in enumerate(cols)])
-    return row.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("bigint").alias("n_distinct"))
-        for i, c in enumerate(cols)])).alias("_kv")).select("_kv.*")
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), _value_key(df, c).alias("value")) for c in cols
+    ])).alias("_kv")).select("_kv.*")
+    counts = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return (names.join(counts, "column_name", "left")
+            .select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct")))
 
 
 def value_counts(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
