@@ -70,3 +70,12 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the work folder and read it back.  Used where
+    an expensive intermediate feeds several branches of a plan: the written
+    table is computed once, survives executor loss and cuts the lineage."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
