@@ -181,3 +181,140 @@ def numeric_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10_
     return q.select("column_name", F.posexplode("_q").alias("_i", "value")).select(
         "column_name", F.element_at(F.array(*[F.lit(p) for p in QUANTILE_PROBS]), F.col("_i") + 1).alias("p"),
         "value")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+KEPT_ROWS_SQL = """
+SELECT * FROM catalog_variants
+WHERE description IS NOT NULL AND description <> '' AND brand IS NOT NULL AND width IS NOT NULL
+  AND length IS NOT NULL AND thickness IS NOT NULL AND price IS NOT NULL AND origin IS NOT NULL
+"""
+
+FILL_DEFAULTS_SQL = """
+SELECT variant_id, COALESCE(firmness, 'Không xác định') AS firmness, COALESCE(rating, 0.0) AS rating,
+       COALESCE(reviews, 0) AS reviews, COALESCE(product_sold_number, 0) AS product_sold_number
+FROM catalog_variants
+"""
+
+DROP_INCOMPLETE_SQL = "SELECT variant_id FROM (" + KEPT_ROWS_SQL + ")"
+
+CAP_RATINGS_SQL = """
+SELECT variant_id, CASE WHEN rating > 5 THEN 5.0 ELSE rating END AS rating FROM catalog_variants
+"""
+
+RANGE_VIOLATIONS_SQL = """
+SELECT variant_id, 'price' AS rule, CAST(price AS DOUBLE) AS value FROM catalog_variants WHERE price > 50000000
+UNION ALL SELECT variant_id, 'rating', rating FROM catalog_variants WHERE rating > 5
+UNION ALL SELECT variant_id, 'length', length FROM catalog_variants WHERE length < 100
+UNION ALL SELECT variant_id, 'width', width FROM catalog_variants WHERE width < 90
+UNION ALL SELECT variant_id, 'thickness', thickness FROM catalog_variants WHERE thickness > 40
+"""
+
+SIZE_ANOMALIES_SQL = """
+SELECT variant_id,
+       CASE WHEN lower(product_name) LIKE '%em bé%' OR lower(product_name) LIKE '%trẻ em%'
+              OR lower(product_name) LIKE '%bambino%' OR lower(product_name) LIKE '%cũi%'
+              OR lower(product_name) LIKE '%nôi%' OR lower(product_name) LIKE '%baby%'
+            THEN 'baby' ELSE 'anomaly' END AS kind,
+       width, length, thickness
+FROM catalog_variants
+WHERE COALESCE(width < 70, false) OR COALESCE(length < 150, false) OR COALESCE(thickness < 2, false)
+"""
+
+LABEL_CONFLICTS_SQL = """
+SELECT variant_id, product_name, material_type FROM catalog_variants
+WHERE lower(product_name) LIKE '%cao su thiên nhiên%' AND lower(material_type) LIKE '%cao su tổng hợp%'
+"""
+
+OVERRIDE_BY_PATTERN_SQL = """
+SELECT variant_id,
+       CASE WHEN lower(product_name) LIKE '%cao su thiên nhiên%' THEN 'Cao su' ELSE category END AS category,
+       CASE WHEN lower(product_name) LIKE '%cao su thiên nhiên%' THEN 'Cao su thiên nhiên' ELSE material_type END
+           AS material_type
+FROM catalog_variants
+"""
+
+DEDUP_VARIANTS_SQL = """
+SELECT variant_id FROM (
+  SELECT variant_id, row_number() OVER (PARTITION BY product_name, brand, width, length, thickness
+                                        ORDER BY source_rank, product_pos, variant_pos, variant_id) AS rn
+  FROM catalog_variants) t
+WHERE rn = 1
+"""
+
+KEEP_TOP_BRANDS_SQL = """
+WITH priced AS (SELECT * FROM catalog_variants WHERE price > 0),
+top AS (SELECT brand FROM priced WHERE brand IS NOT NULL GROUP BY brand ORDER BY count(*) DESC, brand LIMIT 10)
+SELECT variant_id, brand FROM priced WHERE brand IN (SELECT brand FROM top)
+"""
+
+PRICE_BAND_FILTER_SQL = """
+SELECT variant_id, band FROM catalog_variants JOIN (VALUES
+  ('under_5m', 0, 5000000), ('5m_10m', 5000000, 10000000), ('10m_15m', 10000000, 15000000),
+  ('15m_30m', 15000000, 30000000), ('over_30m', 30000000, NULL)) AS b(band, lo, hi)
+ON price >= lo AND (hi IS NULL OR price <= hi)
+"""
+
+PRICE_BAND_SUMMARY_SQL = """
+SELECT category, band, count(*) AS variants, count(DISTINCT product_name) AS products
+FROM catalog_variants JOIN (VALUES
+  ('under_5m', 0, 5000000), ('5m_10m', 5000000, 10000000), ('10m_15m', 10000000, 15000000),
+  ('15m_30m', 15000000, 30000000), ('over_30m', 30000000, NULL)) AS b(band, lo, hi)
+ON price >= lo AND (hi IS NULL OR price <= hi)
+GROUP BY category, band
+"""
+
+CATEGORICAL_LONG_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value FROM catalog_variants WHERE {c} IS NOT NULL"
+    for c in ["brand", "material_type", "category", "origin", "firmness"])
+
+VALUE_COUNTS_SQL = "SELECT column_name, value, count(*) AS n FROM (" + CATEGORICAL_LONG_SQL + ") GROUP BY ALL"
+
+TOP_VALUES_SQL = """
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, n FROM (
+  SELECT column_name, value, n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value) AS rank
+  FROM (""" + VALUE_COUNTS_SQL + """)) t WHERE rank <= 15
+"""
+
+COMBINATION_COUNTS_SQL = """
+SELECT category, firmness, count(*) AS n FROM catalog_variants
+WHERE category IS NOT NULL AND firmness IS NOT NULL GROUP BY ALL
+"""
+
+GROUP_COUNTS_SQL = """
+SELECT 'category' AS grouping, category AS group_value, count(product_name) AS n FROM catalog_variants
+WHERE category IS NOT NULL GROUP BY category
+UNION ALL
+SELECT 'brand', brand, count(product_name) FROM catalog_variants WHERE brand IS NOT NULL GROUP BY brand
+"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) - count({c}) AS null_count, "
+    f"round(100.0 * (count(*) - count({c})) / count(*), 1) AS null_pct, "
+    f"CASE WHEN 100.0 * (count(*) - count({c})) / count(*) > 30 THEN 'high' "
+    f"WHEN 100.0 * (count(*) - count({c})) / count(*) > 5 THEN 'medium' ELSE 'low' END AS severity "
+    f"FROM catalog_variants" for c in CATALOG_COLUMNS)
+
+DISTINCT_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct FROM catalog_variants" for c in CATALOG_COLUMNS)
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.5) AS median, "
+    f"quantile_cont({c}, 0.75) AS q3, CAST(max({c}) AS DOUBLE) AS max FROM catalog_variants"
+    for c in NUMERIC_COLUMNS)
+
+NUMERIC_LONG_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS value FROM catalog_variants WHERE {c} IS NOT NULL"
+    for c in NUMERIC_COLUMNS)
+
+BOX_STATS_SQL = """
+WITH long AS (""" + NUMERIC_LONG_SQL + """),
+q AS (SELECT column_name, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM long GROUP BY column_name)
+SELECT q.column_name, q1, median, q3,
+       min(value) FILTER (WHERE value >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(value) FILTER (WHERE value <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM long JOIN q USING (column_name) GROUP BY q.column_name, q1, median, q3
+"""

@@ -152,3 +152,35 @@ def encode_new_variants(spark: SparkSession, base: str) -> DataFrame:
     encoded = stores.load_features(spark, encoded_path)
     stores.append_features(encoded, store)
     return encoded.select("variant_id", "sparse", "dense", "norm")
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+LOG_TRANSFORM_SQL = """
+SELECT variant_id, ln(1 + price) AS log_price, ln(1 + COALESCE(reviews, 0)) AS log_reviews,
+       ln(1 + COALESCE(product_sold_number, 0)) AS log_sold
+FROM catalog_variants
+"""
+
+POPULARITY_SCORE_SQL = """
+SELECT variant_id,
+       CASE WHEN COALESCE(rating, 0) > 0 THEN 40 * rating / 5 ELSE 0 END
+     + CASE WHEN COALESCE(reviews, 0) > 0 THEN 30 * ln(1 + reviews) ELSE 0 END
+     + CASE WHEN COALESCE(product_sold_number, 0) > 0 THEN 30 * ln(1 + product_sold_number) ELSE 0 END
+       AS popularity_score
+FROM catalog_variants
+"""
+
+ORDINAL_FIRMNESS_SQL = """
+SELECT variant_id, CAST(CASE COALESCE(firmness, 'Không xác định')
+  WHEN 'Mềm' THEN 0 WHEN 'Mềm - Trung bình' THEN 1 WHEN 'Trung bình' THEN 2
+  WHEN 'Trung bình - Hơi cứng' THEN 3 WHEN 'Cứng vừa' THEN 4 WHEN 'Cứng' THEN 5
+  WHEN 'Không xác định' THEN 6 ELSE -1 END AS INTEGER) AS code
+FROM catalog_variants
+"""
+
+IMPUTE_WARRANTY_MEDIAN_SQL = """
+WITH kept AS (SELECT * FROM catalog_variants
+  WHERE description IS NOT NULL AND trim(description) <> '' AND brand IS NOT NULL AND width IS NOT NULL
+    AND length IS NOT NULL AND thickness IS NOT NULL AND price IS NOT NULL AND origin IS NOT NULL)
+SELECT variant_id, COALESCE(warranty, (SELECT median(warranty) FROM kept)) AS warranty FROM kept
+"""

@@ -220,3 +220,65 @@ def resolve_warranty(spark: SparkSession, base: str) -> DataFrame:
 def clean_catalog(spark: SparkSession, base: str) -> DataFrame:
     """All shops' raw feeds to the clean variant catalog."""
     return cat.clean_catalog(_feed(spark, base), _registry(spark, base))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+CLEAN_SOLD_COUNTS_SQL = """
+SELECT record_id,
+       COALESCE(TRY_CAST(NULLIF(regexp_replace(product_sold_number, '[^0-9]', '', 'g'), '') AS BIGINT), 0) AS sold
+FROM feed_products
+"""
+
+ABSOLUTIZE_URLS_SQL = """
+SELECT record_id,
+       CASE WHEN starts_with(image_url, '//') THEN 'https:' || image_url ELSE image_url END AS image_url,
+       CASE WHEN starts_with(link, '//') THEN 'https:' || link ELSE link END AS link
+FROM feed_products
+"""
+
+DROP_EMPTY_VARIANTS_SQL = """
+SELECT record_id, shop FROM feed_products
+WHERE NOT (shop = 'demngon' AND COALESCE(len(variations), 0) = 0)
+"""
+
+CONFORM_FEED_COLUMNS_SQL = """
+SELECT record_id, shop, product_name, reviews, CAST(product_sold_number AS VARCHAR) AS product_sold_number,
+       specifications.origin AS origin, specifications.warranty AS warranty, specifications.firmness AS firmness
+FROM feed_products
+"""
+
+UNION_SOURCES_SQL = """
+SELECT record_id,
+       CAST(CASE shop WHEN 'nemxanh' THEN 1 WHEN 'giuongviet' THEN 2 WHEN 'khoemdem' THEN 3 ELSE 4 END AS INTEGER)
+           AS source_rank,
+       CAST(row_number() OVER (PARTITION BY shop ORDER BY record_id) - 1 AS BIGINT) AS product_pos
+FROM feed_products
+WHERE shop IN ('nemxanh', 'giuongviet', 'khoemdem', 'demngon')
+"""
+
+LATEST_CRAWL_PER_LINK_SQL = """
+SELECT shop, link, record_id, crawled_at FROM (
+  SELECT shop, trim(link) AS link, record_id, crawled_at,
+         row_number() OVER (PARTITION BY shop, trim(link) ORDER BY crawled_at DESC, record_id DESC) AS rn
+  FROM feed_products WHERE link IS NOT NULL AND trim(link) <> '') t
+WHERE rn = 1
+"""
+
+EMPTY_VARIANT_REPORT_SQL = """
+SELECT shop, count(*) AS products,
+       count(*) FILTER (WHERE COALESCE(len(variations), 0) = 0) AS empty,
+       round(100.0 * count(*) FILTER (WHERE COALESCE(len(variations), 0) = 0) / count(*), 2) AS empty_pct
+FROM feed_products GROUP BY shop
+"""
+
+SPLIT_SIZE_SQL = """
+WITH e AS (
+  SELECT record_id, CAST(i - 1 AS INTEGER) AS variant_pos, variations[i].size AS size
+  FROM (SELECT record_id, variations, generate_subscripts(variations, 1) AS i FROM feed_products))
+SELECT record_id, variant_pos,
+       CASE WHEN len(regexp_extract_all(size, '[0-9]+(\\.[0-9]+)?')) >= 2
+            THEN CAST(regexp_extract_all(size, '[0-9]+(\\.[0-9]+)?')[1] AS DOUBLE) END AS width,
+       CASE WHEN len(regexp_extract_all(size, '[0-9]+(\\.[0-9]+)?')) >= 2
+            THEN CAST(regexp_extract_all(size, '[0-9]+(\\.[0-9]+)?')[2] AS DOUBLE) END AS length
+FROM e
+"""

@@ -281,3 +281,24 @@ def build_product_feed(spark: SparkSession, base: str) -> DataFrame:
     tiles = extract.dedup_links(_tiles(spark, base))
     details = details_of(_parsed(spark, base, "detail", latest=True))
     return build_product_feed_of(tiles, details, table(spark, base, "brand_registry"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+LATEST_PAGE_PER_URL_SQL = """
+SELECT url, page_id, shop, fetched_at FROM (
+  SELECT url, page_id, shop, fetched_at,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn
+  FROM shop_pages WHERE http_status = 200 AND html IS NOT NULL) t
+WHERE rn = 1
+"""
+
+FETCH_FAILURES_SQL = """
+WITH u AS (SELECT shop, page_kind, url, bool_or(http_status = 200 AND html IS NOT NULL) AS ok
+           FROM shop_pages GROUP BY ALL)
+SELECT p.shop, p.page_kind, count(*) AS fetches,
+       count(*) FILTER (WHERE http_status <> 200 OR html IS NULL) AS failed,
+       count(*) FILTER (WHERE http_status = 200 AND html IS NOT NULL AND NOT contains(lower(html), '</html>'))
+           AS truncated,
+       (SELECT count(*) FROM u WHERE u.shop = p.shop AND u.page_kind = p.page_kind AND NOT u.ok) AS urls_never_ok
+FROM shop_pages p GROUP BY p.shop, p.page_kind
+"""
