@@ -51,14 +51,20 @@ def dense_position(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     partition ``monotonically_increasing_id`` counts rows in order, so a row's
     position is its index minus the index of its group's first row in that
     partition, plus the rows of the group in earlier partitions, read from a
-    small per-partition count table.  No group ever sits in one task and
-    there is one shuffle.  ``order`` must be a total order (end it in a
-    unique key)."""
+    small per-partition count table.  The numbered rows are checkpointed
+    once, because a range exchange evaluated twice may sample different
+    boundaries; counts and positions then come from the same rows.  No group
+    ever sits in one task.  ``order`` must be a total order (end it in a
+    unique key); ``group`` should have few values (the count table is
+    broadcast)."""
+    from mattrix.session import work_dir
+
+    work_dir(df.sparkSession)
     keys = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_i", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright("_i", 33)))
+              .withColumn("_pid", F.shiftright("_i", 33))).checkpoint(eager=True)
     counts = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_first"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_n").over(
