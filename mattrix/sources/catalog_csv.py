@@ -24,5 +24,6 @@ def write_catalog_csv(df: DataFrame, path: str, mode: str = "errorifexists") ->
     if df.isEmpty():
         return False
     (df.write.mode(mode).options(**_CSV_OPTIONS)
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+     .option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return True
