@@ -166,8 +166,9 @@ def fit_state(rows: DataFrame, config: FeatureConfig = FeatureConfig(), desc_tf:
     mat_tf = mat_tf if mat_tf is not None else doc_term_counts(rows, "material_type")
     desc_vocab = fit_vocabulary(desc_tf, n, config.description_terms, config.description_min_df)
     mat_vocab = fit_vocabulary(mat_tf, n, config.material_terms, config.material_min_df)
-    brands = rows.select("brand").filter(F.col("brand").isNotNull()).distinct()
-    brand_levels = brands.select("brand", (F.row_number().over(Window.orderBy("brand")) - 1).cast("int").alias("idx"))
+    brands = rows.select("brand").filter(F.col("brand").isNotNull()).distinct().withColumn("_all", F.lit(0))
+    brand_levels = cat.dense_position(brands, ["_all"], ["brand"], name="idx").select(
+        "brand", F.col("idx").cast("int").alias("idx"))
     firm = spark.createDataFrame([(v, i) for i, v in enumerate(rules.FIRMNESS_LEVELS)], "item string, idx int")
     moments = fit_moments(with_logs(rows))
     none = F.lit(None).cast("double")
