@@ -318,3 +318,31 @@ SELECT q.column_name, q1, median, q3,
        count(*) FILTER (WHERE value < q1 - 1.5 * (q3 - q1) OR value > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM long JOIN q USING (column_name) GROUP BY q.column_name, q1, median, q3
 """
+
+CORRELATION_PAIRS = [(a, b) for a in prof.CORRELATION_COLUMNS for b in prof.CORRELATION_COLUMNS]
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, regr_count({a}, {b}) AS n, "
+    f"CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0 "
+    f"THEN least(1.0, greatest(-1.0, regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})))) END AS r "
+    f"FROM catalog_variants WHERE price > 0 AND rating <= 5" for a, b in CORRELATION_PAIRS)
+
+SHAPE_MOMENTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, "
+    f"CASE WHEN count({c}) < 3 THEN NULL WHEN stddev_pop({c}) = 0 THEN 0.0 ELSE skewness({c}) END AS skewness, "
+    f"CASE WHEN count({c}) < 4 THEN NULL WHEN stddev_pop({c}) = 0 THEN 0.0 ELSE kurtosis({c}) END AS kurtosis "
+    f"FROM catalog_variants" for c in NUMERIC_COLUMNS)
+
+CHI_SQUARE_SQL = " UNION ALL ".join(
+    f"""SELECT '{a}' AS col_a, '{b}' AS col_b, n, r, k,
+       CASE WHEN r <= 1 OR k <= 1 THEN 0.0
+            WHEN r = 2 AND k = 2 THEN n * pow(greatest(d - n / 2.0, 0.0), 2) / pp
+            ELSE n * (s - 1) END AS chi2
+FROM (SELECT max(n) AS n, count(DISTINCT x) AS r, count(DISTINCT y) AS k, sum(o * o / (rt * ct)) AS s,
+             max(abs(o * n - rt * ct)) AS d, max(rt * (n - rt) * ct * (n - ct)) AS pp
+      FROM (SELECT x, y, o, sum(o) OVER (PARTITION BY x) AS rt, sum(o) OVER (PARTITION BY y) AS ct,
+                   sum(o) OVER () AS n
+            FROM (SELECT CAST({a} AS VARCHAR) AS x, CAST({b} AS VARCHAR) AS y, CAST(count(*) AS DOUBLE) AS o
+                  FROM catalog_variants WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY ALL)))"""
+    for a, b in [(x, y) for i, x in enumerate(sorted(prof.CATEGORICAL_COLUMNS))
+                 for y in sorted(prof.CATEGORICAL_COLUMNS)[i + 1:]])
