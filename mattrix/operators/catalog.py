@@ -54,9 +54,32 @@ def dense_position(df: DataFrame, group: Sequence[str], order: Sequence[str | Co
     small per-partition count table.  The numbered rows are checkpointed
     once, because a range exchange evaluated twice may sample different
     boundaries; counts and positions then come from the same rows.  No group
-    ever sits in one task.  ``order`` must be a total order (end it in a
-    unique key); ``group`` should have few values (the count table is
-    broadcast)."""
+    ever sits in one task.  ``group`` should have few values (the count
+    table is broadcast).
+
+    When ``df`` carries columns beyond the keys, only the narrow key
+    projection is sorted, numbered and checkpointed, and the positions are
+    joined back on the keys: wide rows are then shuffled once by hash and
+    never written to the checkpoint, and the expressions that produce them
+    run once, in the final job.  ``order`` must then be a total order (end
+    it in a unique key) and name columns; without extra columns any order
+    works."""
+    group = list(group)
+    order = list(order)
+    key_names = group + [o for o in order if isinstance(o, str)]
+    extra = [c for c in df.columns if c not in key_names]
+    if not extra or len(key_names) < len(group) + len(order):
+        return _number_rows(df, group, order, name, partitions)
+    numbered = _number_rows(df.select(*key_names), group, order, name, partitions)
+    renamed = numbered.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(key_names)], name)
+    left = df.alias("_rows")
+    cond = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(key_names)]
+    return (left.join(renamed, cond, "inner")
+            .select(*[F.col(f"_rows.{c}") for c in df.columns], F.col(name)))
+
+
+def _number_rows(df: DataFrame, group: list[str], order: list[str | Column], name: str,
+                 partitions: int | None) -> DataFrame:
     from mattrix.session import work_dir
 
     work_dir(df.sparkSession)
