@@ -9,6 +9,7 @@ dictionary's size before shipping it to every executor.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -47,14 +48,16 @@ def registry_entries(registry: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS) -
     return rows
 
 
+ENTRY_TYPE = "array<struct<shop:string,alias:string,brand:string,origin:string,priority:int>>"
+
+
 def _entries_literal(rows) -> Column:
-    structs = [F.struct(F.lit(r["shop"]).alias("shop"), F.lit(r["alias"]).alias("alias"),
-                        F.lit(r["brand"]).cast("string").alias("brand"),
-                        F.lit(r["origin"]).cast("string").alias("origin"),
-                        F.lit(r["priority"]).cast("int").alias("priority")) for r in rows]
-    if not structs:
-        return F.array().cast("array<struct<shop:string,alias:string,brand:string,origin:string,priority:int>>")
-    return F.array(*structs)
+    """The entries as one constant array column.  They travel as one JSON
+    text that the optimizer folds into a literal, so building the plan costs
+    the same for ten entries or a hundred thousand, and no row parses JSON."""
+    entries = [{"shop": r["shop"], "alias": r["alias"], "brand": r["brand"], "origin": r["origin"],
+                "priority": None if r["priority"] is None else int(r["priority"])} for r in rows]
+    return F.from_json(F.lit(json.dumps(entries, ensure_ascii=False)), ENTRY_TYPE)
 
 
 def first_contained(entries: Column, shop: Column, text: Column) -> Column:

@@ -114,15 +114,18 @@ def exact_quantiles(long: DataFrame, probs: Sequence[float], group: Sequence[str
     """Exact quantiles with linear interpolation between order statistics
     (position p·(n−1)) per group of ``(group..., value)`` rows.
 
-    Values are range-sorted and numbered without gathering a group in one
-    task; only rows at the needed ranks are joined to the small table of
-    target ranks."""
+    Values are range-sorted and numbered without gathering a group (or a
+    repeated value) in one task; only rows at the needed ranks are joined to
+    the small table of target ranks."""
     group = list(group)
     counts = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     targets = counts.select(*group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
     targets = targets.withColumn("_h", F.col("p") * (F.col("_n") - 1)).withColumns({
         "_lo": F.floor("_h").cast("bigint"), "_hi": F.ceil("_h").cast("bigint")})
-    ranked = dense_position(long.select(*group, "value"), group, ["value"], name="_pos")
+    # Row ids break ties, so a value repeated in a third of all rows still
+    # spreads over many range partitions.
+    keyed = long.select(*group, "value", F.monotonically_increasing_id().alias("_tie"))
+    ranked = dense_position(keyed, group, ["value", "_tie"], name="_pos").drop("_tie")
     need = targets.select(*group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
     at = ranked.join(F.broadcast(need), [*group, "_pos"], "left_semi")
     lo = at.withColumnRenamed("_pos", "_lo").withColumnRenamed("value", "_vlo")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mattrix.functions import fields, rules
 from mattrix.functions.text import first_match, strip_ws
 from mattrix.operators import enrich, extract
-from mattrix.session import new_output_dir, table, work_dir
+from mattrix.session import materialize, new_output_dir, table, work_dir
 
 
 def _pages(spark: SparkSession, base: str) -> DataFrame:
@@ -28,8 +28,16 @@ def _parsed(spark: SparkSession, base: str, kind: str, latest: bool = False) ->
     return extract.parse_pages(extract.usable(src, kind))
 
 
-def _tiles(spark: SparkSession, base: str) -> DataFrame:
-    return extract.cards(_parsed(spark, base, "listing"))
+def _parsed_once(spark: SparkSession, base: str, kind: str, latest: bool = False) -> DataFrame:
+    """Parsed pages written once below the work folder and read back.  Jobs
+    that use the parse in several branches (specs, grids, offers, link
+    dedup) read this table, so each page's HTML is parsed exactly once."""
+    return materialize(_parsed(spark, base, kind, latest), f"parsed_{kind}")
+
+
+def _tiles(spark: SparkSession, base: str, once: bool = False) -> DataFrame:
+    parsed = _parsed_once(spark, base, "listing") if once else _parsed(spark, base, "listing")
+    return extract.cards(parsed)
 
 
 def extract_cards(spark: SparkSession, base: str) -> DataFrame:
@@ -72,7 +80,7 @@ def extract_paragraphs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_links(spark: SparkSession, base: str) -> DataFrame:
-    return extract.dedup_links(_tiles(spark, base)).select("page_id", "card_pos", "shop", "link")
+    return extract.dedup_links(_tiles(spark, base, once=True)).select("page_id", "card_pos", "shop", "link")
 
 
 def latest_page_per_url(spark: SparkSession, base: str) -> DataFrame:
@@ -142,7 +150,7 @@ def routed_specs(parsed: DataFrame) -> DataFrame:
 
 
 def extract_specs(spark: SparkSession, base: str) -> DataFrame:
-    return routed_specs(_parsed(spark, base, "detail"))
+    return routed_specs(_parsed_once(spark, base, "detail"))
 
 
 PAGE_FIELD_DEFAULTS = {"title": "", "description": "", "brand": enrich.MISSING_BRAND.capitalize(), "sold_text": "0"}
@@ -203,7 +211,7 @@ def variant_grid_of(parsed: DataFrame) -> DataFrame:
 
 
 def variant_grid(spark: SparkSession, base: str) -> DataFrame:
-    return variant_grid_of(_parsed(spark, base, "detail", latest=True)).select(
+    return variant_grid_of(_parsed_once(spark, base, "detail", latest=True)).select(
         "page_id", "variant_pos", "size", "thickness", "price", "sku")
 
 
@@ -233,8 +241,8 @@ def attach_details_of(tiles: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def attach_details(spark: SparkSession, base: str) -> DataFrame:
-    tiles = extract.dedup_links(_tiles(spark, base))
-    out = attach_details_of(tiles, details_of(_parsed(spark, base, "detail", latest=True)))
+    tiles = extract.dedup_links(_tiles(spark, base, once=True))
+    out = attach_details_of(tiles, details_of(_parsed_once(spark, base, "detail", latest=True)))
     return out.select("page_id", "card_pos", "shop", "product_name", "link", "detail_page_id", "brand_text",
                       "description", "origin", "warranty", "firmness", "material_spec", "variations")
 
@@ -278,8 +286,8 @@ def build_product_feed_of(tiles: DataFrame, details: DataFrame, registry: DataFr
 
 def build_product_feed(spark: SparkSession, base: str) -> DataFrame:
     """Stored listing and detail pages to one nested record per listed product."""
-    tiles = extract.dedup_links(_tiles(spark, base))
-    details = details_of(_parsed(spark, base, "detail", latest=True))
+    tiles = extract.dedup_links(_tiles(spark, base, once=True))
+    details = details_of(_parsed_once(spark, base, "detail", latest=True))
     return build_product_feed_of(tiles, details, table(spark, base, "brand_registry"))
 
 
