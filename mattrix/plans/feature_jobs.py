@@ -71,9 +71,17 @@ FEATURE_COLUMNS = ["variant_id", "product_name", "brand", "category", "price", "
 
 
 def build_features(spark: SparkSession, base: str) -> DataFrame:
-    """Build and write a fresh feature store and state; return its rows."""
-    store, _ = build_feature_store(table(spark, base, "catalog_variants"), new_output_dir(spark, "feature_store"))
-    return stores.load_features(spark, store).select(*FEATURE_COLUMNS)
+    """Build and write a fresh feature store and state; return its rows.
+    Serving jobs of this application read the fresh store from then on."""
+    paths = build_feature_store(table(spark, base, "catalog_variants"), new_output_dir(spark, "feature_store"))
+    _STORES[(spark.sparkContext.applicationId, os.path.abspath(base))] = paths
+    return stores.load_features(spark, paths[0]).select(*FEATURE_COLUMNS)
+
+
+def usable_rows(spark: SparkSession, base: str) -> DataFrame:
+    """The rows that get features, before warranty imputation, which leaves
+    the row set and the text and brand columns unchanged."""
+    return feat.prepare_rows(table(spark, base, "catalog_variants"))
 
 
 def impute_warranty_median(spark: SparkSession, base: str) -> DataFrame:
@@ -86,17 +94,17 @@ def _vocab(spark: SparkSession, base: str, block: str) -> DataFrame:
 
 
 def tfidf_description(spark: SparkSession, base: str) -> DataFrame:
-    return feat.tfidf_long(fitted_rows(spark, base), "description", _vocab(spark, base, "description"))
+    return feat.tfidf_long(usable_rows(spark, base), "description", _vocab(spark, base, "description"))
 
 
 def tfidf_material(spark: SparkSession, base: str) -> DataFrame:
-    return feat.tfidf_long(fitted_rows(spark, base), "material_type", _vocab(spark, base, "material"))
+    return feat.tfidf_long(usable_rows(spark, base), "material_type", _vocab(spark, base, "material"))
 
 
 def one_hot_brand(spark: SparkSession, base: str) -> DataFrame:
     levels = feature_state(spark, base).filter(F.col("block") == "brand").select(
         F.col("item").alias("brand"), "idx")
-    return (fitted_rows(spark, base).join(F.broadcast(levels), "brand")
+    return (usable_rows(spark, base).join(F.broadcast(levels), "brand")
             .select("variant_id", "idx", F.lit(1.0).alias("value")))
 
 
