@@ -34,10 +34,18 @@ def collapse_ws(c: str | Column) -> Column:
     return F.trim(F.regexp_replace(col_of(c), WS_RUN, " "))
 
 
+# The same white space as single characters: the Unicode White_Space
+# characters plus the four ASCII separators \x1c-\x1f (Python's isspace).
+WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+            "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+            "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Trim Unicode white space at both ends (``trim`` strips only spaces)."""
-    pattern = r"^(?U)" + WS_CLASS + r"+|(?U)" + WS_CLASS + r"+$"
-    return F.regexp_replace(col_of(c), pattern, "")
+    """Trim Unicode white space at both ends (``trim`` strips only spaces).
+    ``btrim`` with the character set scans inward from both ends only as far
+    as the white space goes, so long texts cost no more than short ones."""
+    return F.btrim(col_of(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:

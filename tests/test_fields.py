@@ -112,3 +112,17 @@ def test_popularity(spark, values, expected):
     df = spark.createDataFrame([values], "r double, v long, s long")
     got = df.select(popularity(F.col("r"), F.col("v"), F.col("s"))).first()[0]
     assert got == pytest.approx(expected, abs=1e-6)
+
+
+def test_white_space_set_is_pythons():
+    from mattrix.functions.text import WS_CHARS
+    assert sorted(WS_CHARS) == [chr(i) for i in range(0x110000) if chr(i).isspace()]
+
+
+def test_strip_and_blank_match_python(spark):
+    from mattrix.functions.text import is_blank, strip_ws
+    vals = ["　 abc\xa0", "  ", "", None, "\x1cđệm\x85", "a b", " 　", "​x​", "x　y"]
+    rows = spark.createDataFrame([(v,) for v in vals], "s string").select(
+        strip_ws("s").alias("t"), is_blank("s").alias("b")).collect()
+    assert [r["t"] for r in rows] == [None if v is None else v.strip() for v in vals]
+    assert [r["b"] for r in rows] == [v is None or v.strip() == "" for v in vals]
