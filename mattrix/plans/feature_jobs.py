@@ -28,8 +28,9 @@ def build_feature_store(catalog: DataFrame, out_dir: str,
     """Fit on the catalog, encode it, write the store and its state.
     Returns (store path, state path)."""
     spark = catalog.sparkSession
-    rows, median = feat.fit_rows(catalog)
-    rows = feat.persisted(rows)
+    prepared = feat.persisted(feat.prepare_rows(catalog))
+    median = feat.warranty_median(prepared)
+    rows = feat.impute_warranty(prepared, median)
     desc_tf = feat.persisted(feat.doc_term_counts(rows, "description"))
     mat_tf = feat.persisted(feat.doc_term_counts(rows, "material_type"))
     try:
@@ -39,7 +40,7 @@ def build_feature_store(catalog: DataFrame, out_dir: str,
         store_path = os.path.join(out_dir, "features")
         stores.save_features(feat.encode(rows, enc, config.popularity_weights, desc_tf, mat_tf), store_path)
     finally:
-        for df in (rows, desc_tf, mat_tf):
+        for df in (prepared, desc_tf, mat_tf):
             df.unpersist()
     return store_path, state_path
 
