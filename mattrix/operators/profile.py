@@ -330,12 +330,13 @@ def contingency(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> Dat
                         F.col(a).cast("string").alias("x"), F.col(b).cast("string").alias("y")))
         for a, b in pairs])).alias("_c")).filter(F.col("_c").isNotNull()).select("_c.*")
     obs = cells.groupBy("col_a", "col_b", "x", "y").agg(F.count(F.lit(1)).cast("double").alias("o"))
-    pair = Window.partitionBy("col_a", "col_b")
-    return obs.withColumns({
-        "rt": F.sum("o").over(Window.partitionBy("col_a", "col_b", "x")),
-        "ct": F.sum("o").over(Window.partitionBy("col_a", "col_b", "y")),
-        "n": F.sum("o").over(pair),
-    })
+    # Totals are partial aggregations joined back by key, not windows, so
+    # the cells of one column pair never have to sit in one task.
+    rows = obs.groupBy("col_a", "col_b", "x").agg(F.sum("o").alias("rt"))
+    cols_ = obs.groupBy("col_a", "col_b", "y").agg(F.sum("o").alias("ct"))
+    totals = obs.groupBy("col_a", "col_b").agg(F.sum("o").alias("n"))
+    return (obs.join(rows, ["col_a", "col_b", "x"]).join(cols_, ["col_a", "col_b", "y"])
+            .join(F.broadcast(totals), ["col_a", "col_b"]))
 
 
 def chi_square(df: DataFrame, cols: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
