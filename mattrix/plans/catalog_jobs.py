@@ -183,7 +183,7 @@ def numeric_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10_
         "value")
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return; the tests compare each job with it.
 KEPT_ROWS_SQL = """
 SELECT * FROM catalog_variants
 WHERE description IS NOT NULL AND description <> '' AND brand IS NOT NULL AND width IS NOT NULL

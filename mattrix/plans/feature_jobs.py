@@ -163,7 +163,7 @@ def encode_new_variants(spark: SparkSession, base: str) -> DataFrame:
     return encoded.select("variant_id", "sparse", "dense", "norm")
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return; the tests compare each job with it.
 LOG_TRANSFORM_SQL = """
 SELECT variant_id, ln(1 + price) AS log_price, ln(1 + COALESCE(reviews, 0)) AS log_reviews,
        ln(1 + COALESCE(product_sold_number, 0)) AS log_sold

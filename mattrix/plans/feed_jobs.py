@@ -222,7 +222,7 @@ def clean_catalog(spark: SparkSession, base: str) -> DataFrame:
     return cat.clean_catalog(_feed(spark, base), _registry(spark, base))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return; the tests compare each job with it.
 CLEAN_SOLD_COUNTS_SQL = """
 SELECT record_id,
        COALESCE(TRY_CAST(NULLIF(regexp_replace(product_sold_number, '[^0-9]', '', 'g'), '') AS BIGINT), 0) AS sold

@@ -291,7 +291,7 @@ def build_product_feed(spark: SparkSession, base: str) -> DataFrame:
     return build_product_feed_of(tiles, details, table(spark, base, "brand_registry"))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# DuckDB SQL stating what the jobs above return; the tests compare each job with it.
 LATEST_PAGE_PER_URL_SQL = """
 SELECT url, page_id, shop, fetched_at FROM (
   SELECT url, page_id, shop, fetched_at,
