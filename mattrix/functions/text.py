@@ -100,10 +100,12 @@ def title_case(c: str | Column) -> Column:
 
 def contains_any(c: Column, needles: Iterable[str]) -> Column:
     """True when the text contains any needle (substring match); null text gives false."""
-    cond = F.lit(False)
+    cond = None
     for n in needles:
-        cond = cond | F.coalesce(F.instr(c, n) > 0, F.lit(False))
-    return cond
+        hit = F.instr(c, n) > 0
+        cond = hit if cond is None else cond | hit
+    # Null text makes every test null, so one coalesce covers them all.
+    return F.lit(False) if cond is None else F.coalesce(cond, F.lit(False))
 
 
 def first_match(c: Column, rules: Sequence[tuple[Sequence[str], str | None]],
