@@ -434,26 +434,31 @@ def dedup_links(tiles: DataFrame) -> DataFrame:
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Most recent successful fetch per URL (ties to the higher page_id)."""
+    """Most recent successful fetch per URL (ties to the higher page_id).
+    One partially aggregated ``max_by`` per URL: the pages are scanned once
+    and each task ships at most one page per URL to the shuffle."""
     ok = usable(pages)
-    best = (ok.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"))
-            .select(F.col("_b.page_id").alias("page_id")))
-    return ok.join(best, "page_id", "left_semi")
+    best = ok.groupBy("url").agg(
+        F.max_by(F.struct(*[F.col(c) for c in pages.columns]), F.struct("fetched_at", "page_id")).alias("_b"))
+    return best.select("_b.*")
 
 
 def fetch_failures(pages: DataFrame) -> DataFrame:
     """Per (shop, page kind): fetches, failures, truncated bodies and URLs
-    that never loaded."""
+    that never loaded.  One scan of the stored pages: counts are partially
+    aggregated per URL and then rolled up, so the page bodies are read once."""
     ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
-    per = pages.groupBy("shop", "page_kind").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.count_if(~ok).alias("failed"),
-        F.count_if(ok & ~F.lower("html").contains("</html>")).alias("truncated"))
-    urls = (pages.groupBy("shop", "page_kind", "url").agg(F.max(ok.cast("int")).alias("_ok"))
-            .groupBy("shop", "page_kind").agg(F.count_if(F.col("_ok") == 0).alias("urls_never_ok")))
-    return per.join(urls, ["shop", "page_kind"], "left").select(
-        "shop", "page_kind", "fetches", "failed", "truncated",
-        F.coalesce("urls_never_ok", F.lit(0)).cast("bigint").alias("urls_never_ok"))
+    truncated = ok & ~F.lower("html").contains("</html>")
+    per_url = pages.groupBy("shop", "page_kind", "url").agg(
+        F.count(F.lit(1)).alias("_fetches"),
+        F.count_if(~ok).alias("_failed"),
+        F.count_if(truncated).alias("_truncated"),
+        F.max(ok.cast("int")).alias("_ok"))
+    return per_url.groupBy("shop", "page_kind").agg(
+        F.sum("_fetches").cast("bigint").alias("fetches"),
+        F.sum("_failed").cast("bigint").alias("failed"),
+        F.sum("_truncated").cast("bigint").alias("truncated"),
+        F.count_if(F.col("_ok") == 0).cast("bigint").alias("urls_never_ok"))
 
 
 def frontier(pages: DataFrame, parsed_listings: DataFrame) -> DataFrame:
