@@ -26,7 +26,6 @@ from mattrix.functions import rules
 from mattrix.functions.text import is_blank
 from mattrix.operators import catalog as cat
 from mattrix.operators.enrich import checked_small
-from mattrix.operators.profile import exact_quantiles
 
 # Tokens: maximal runs of two or more word characters (letters, digits, _).
 TOKEN = r"[\p{L}\p{N}_]{2,}"
@@ -104,10 +103,14 @@ def prepare_rows(catalog: DataFrame) -> DataFrame:
 
 
 def warranty_median(rows: DataFrame) -> float | None:
-    """Exact median of non-null warranty (distributed order statistics)."""
-    long = rows.select(F.lit("warranty").alias("column_name"), F.col("warranty").cast("double").alias("value"))
-    q = exact_quantiles(long.filter(F.col("value").isNotNull()), [0.5]).collect()
-    return q[0]["q"] if q else None
+    """Exact median of non-null warranty, linearly interpolated between the
+    middle order statistics.  Warranty is a small domain (whole months), so
+    Spark's exact ``percentile`` fits: each task keeps one count per distinct
+    value and merges them, a value repeated in most rows is one counter, and
+    it takes one job instead of a distributed sort.  Wide-domain columns use
+    ``profile.exact_quantiles`` instead."""
+    q = rows.agg(F.percentile(F.col("warranty").cast("double"), F.lit(0.5)).alias("q")).first()
+    return q["q"] if q is not None else None
 
 
 def impute_warranty(rows: DataFrame, median: float | None) -> DataFrame:
