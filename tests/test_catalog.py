@@ -42,3 +42,14 @@ def test_size_anomalies_baby_exempt(spark):
                                 (3, "Nệm", None, None, None)],
                                "variant_id long, product_name string, width double, length double, thickness double")
     assert sorted((r[0], r[1]) for r in cat.size_anomalies(df).collect()) == [(1, "baby"), (2, "anomaly")]
+
+
+def test_dense_position_joins_back_null_keys_and_wide_rows(spark):
+    from pyspark.sql import Window
+    rows = [(g, None if i == 0 else float(i * 37 % 101), f"text-{g}-{i}" * 3) for g in ("a", "b") for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, k double, payload string")
+    got = cat.dense_position(df, ["g"], ["k"], name="pos", partitions=5)
+    want = df.withColumn("pos", (F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1).cast("bigint"))
+    assert got.columns == ["g", "k", "payload", "pos"]
+    assert got.count() == len(rows)
+    assert got.exceptAll(want).count() == 0
