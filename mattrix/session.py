@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,19 +25,16 @@ def work_dir(spark: SparkSession) -> str:
     survives executor loss.  Only a local-mode session without the setting
     gets a fresh private folder of its own.
     """
-    path = spark.conf.get(_WORK_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get(_WORK_KEY, None) or sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError(
                 f"set {_WORK_KEY} to a folder shared by the cluster before running jobs"
             )
         path = tempfile.mkdtemp(prefix="mattrix-work-")
-        spark.conf.set(_WORK_KEY, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 
@@ -50,22 +48,18 @@ _SHIPPED: set[str] = set()
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers: zip it once per
-    application into the work folder and add it with ``addPyFile``.  Jobs
-    whose Arrow UDFs call package functions do this before planning."""
+    application into the driver's own temporary space and add it with
+    ``addPyFile``, which copies it to every executor.  Jobs whose Arrow UDFs
+    call package functions do this before planning."""
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import zipfile
-
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = new_output_dir(spark, "pyfiles")
-    local = out[len("file:"):] if out.startswith("file:") else out
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "mattrix.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="mattrix-py-"), "mattrix.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(pkg_dir):
             for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
+                if f.endswith((".py", ".sql")):
                     full = os.path.join(root, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)

@@ -24,10 +24,9 @@ def spark():
     s = (SparkSession.builder.master("local[4]").appName("mattrix-tests")
          .config("spark.sql.shuffle.partitions", "8")
          .config("spark.ui.enabled", "false")
+         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-tests-"))
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.driver.memory", "6g")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-tests-"))
     yield s
