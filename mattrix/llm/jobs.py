@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mattrix.llm import chat_format, decontamination, language_id, minhash_dedup, packing, quality, sharding, toxicity, url_filter
+from mattrix.llm import chat_format, decontamination, embedding_dedup, language_id, minhash_dedup, packing, quality, sharding, toxicity, url_filter
 from mattrix.session import table
 
 #: The crawl's rules: host, path, verdict.
@@ -89,3 +89,8 @@ def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Component of near-duplicates of every document, and the one to keep."""
     return minhash_dedup.near_duplicates(table(spark, base_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label."""
+    return embedding_dedup.linked_embeddings(table(spark, base_dir, "embeddings"))
