@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -35,7 +36,7 @@ class WordCache(dict):
     The tokenizer never joins words over white space, so ids of a text are
     those of its words in turn.  The cache starts anew when it is full."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 
@@ -53,6 +54,12 @@ class WordCache(dict):
         return b"".join(map(self.__getitem__, words))
 
 
+@cache
+def _word_cache(tokenizer_json: str) -> WordCache:
+    """One cache for all tasks of a Python worker."""
+    return WordCache(Tokenizer.from_str(tokenizer_json))
+
+
 def choose_cuts(ends: np.ndarray, penalties: np.ndarray, size: int) -> list[int]:
     """Indices into ``ends`` of the cuts that split a stream into runs of at
     most ``size`` at the least padding plus penalties.  ``ends`` rises in steps
@@ -116,10 +123,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_i
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary.value)
-        cache = WordCache(tokenizer)
-        ends_sentence = np.zeros(max(tokenizer.get_vocab().values()) + 1, dtype=bool)
-        for token, i in tokenizer.get_vocab().items():
+        words = _word_cache(vocabulary.value)
+        tokens = words.tokenizer.get_vocab()
+        ends_sentence = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        for token, i in tokens.items():
             mark = token.removesuffix("</w>")
             ends_sentence[i] = not any(map(str.isalnum, mark)) and any(c in mark for c in ".!?")
         sequence = TaskContext.get().partitionId() << 33
@@ -161,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_i
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids = np.frombuffer(cache.encode(text or "") + np.array([end_id], dtype="<u4").tobytes(), dtype="<u4")
+                ids = np.frombuffer(words.encode(text or "") + np.array([end_id], dtype="<u4").tobytes(), dtype="<u4")
                 waiting.append((doc_id, ids, 0))
                 held += len(ids)
                 if held >= BLOCK_SEQUENCES * size:
