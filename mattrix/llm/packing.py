@@ -31,17 +31,25 @@ GRID = 32
 
 
 class WordCache(dict):
-    """Token ids (little-endian 32-bit) by white-space separated word.
+    """Token ids (little-endian 32-bit) by white-space separated word, with
+    A-Z lower-cased.
 
-    The tokenizer never joins words over white space, so ids of a text are
-    those of its words in turn.  The cache starts anew when it is full."""
+    The tokenizer lower-cases too and never joins words over white space, nor
+    letters with punctuation, so ids of a text are those of its parts in turn.
+    A word of plain letters goes straight to the tokenizer's model.  The cache
+    starts anew when it is full."""
 
     def __init__(self, tokenizer: Tokenizer, limit: int = 1_000_000):
         super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self.tokenizer, self.model, self.limit = tokenizer, tokenizer.model, limit
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():
+            ids = _packed([token.id for token in self.model.tokenize(word.decode())])
+        elif word[:-1].isalpha() and word[-1:] in (b".", b","):
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = _packed(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
         if len(word) <= 64:
             if len(self) >= self.limit:
                 self.clear()
@@ -49,9 +57,13 @@ class WordCache(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        # Python also splits at these control characters, the tokenizer doesn't.
-        words = [text] if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
-        return b"".join(map(self.__getitem__, words))
+        if "<|" in text:  # special tokens are told apart by case
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
 
 
 @cache
@@ -168,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, size: int = 4096, end_i
         held = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
-                ids = np.frombuffer(words.encode(text or "") + np.array([end_id], dtype="<u4").tobytes(), dtype="<u4")
+                ids = np.frombuffer(words.encode(text or "") + _packed([end_id]), dtype="<u4")
                 waiting.append((doc_id, ids, 0))
                 held += len(ids)
                 if held >= BLOCK_SEQUENCES * size:
