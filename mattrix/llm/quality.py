@@ -82,17 +82,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ()
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [_read(t, m) for t, m in zip(batch["text"], batch[names].to_numpy(dtype=float), strict=True)]
-            yield pd.DataFrame({"label": batch["label"], "numbers": [r[0] for r in rows], "buckets": [r[1] for r in rows]})
+            yield pd.DataFrame({"label": batch["label"], "numbers": [r[0] for r in rows], "buckets": [r[1].tobytes() for r in rows]})
 
     sample, share = labelled_sample(docs.select("doc_id", "text", *names), labels, label, fit_rows, seed)
-    rows = sample.mapInPandas(read, "label int, numbers array<double>, buckets array<int>").toPandas()
+    rows = sample.mapInPandas(read, "label int, numbers array<double>, buckets binary").toPandas()
     numbers = np.stack(rows["numbers"]) if len(rows) else np.zeros((1, len(_GROUPS) + 5 + len(names)))
     edges = np.quantile(numbers, np.arange(1, LEVELS) / LEVELS, axis=0).T
     size = len(edges) * LEVELS + (1 << WORD_BITS)
     rng = np.random.default_rng(seed)
     model = FactorisationMachine(edges, 0.0, np.zeros(size), rng.normal(0, 0.02, (size, factors)))
     if len(rows):
-        _descend(model, [model.features(n, b) for n, b in zip(numbers, rows["buckets"], strict=True)],
+        _descend(model, [model.features(n, np.frombuffer(b, dtype=np.int32)) for n, b in zip(numbers, rows["buckets"], strict=True)],
                  rows["label"].to_numpy(dtype=float), epochs, rate, rng)
         model.bias += prior_shift(rows["label"].mean(), share)
     return model

@@ -70,14 +70,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", fit_r
             yield pd.DataFrame({
                 "label": batch["label"],
                 "patterns": [[bool(p.search(t or "")) for p in PATTERNS] for t in batch["text"]],
-                "features": [evidence(t) for t in batch["text"]]})
+                "features": [[found.tobytes() for found in evidence(t)] for t in batch["text"]]})
 
     sample, share = labelled_sample(docs.select("doc_id", "text"), labels, label, fit_rows, seed)
-    rows = sample.mapInPandas(read, "label int, patterns array<boolean>, features array<array<int>>").toPandas()
+    rows = sample.mapInPandas(read, "label int, patterns array<boolean>, features array<binary>").toPandas()
     if rows["label"].nunique() < 2:
         return ToxicityModel(prior_shift(0.5, share), _lexicon_weights())
     truth = rows["label"].to_numpy(dtype=float)
-    kinds = [[np.asarray(f, dtype=np.int32) for f in kind] for kind in zip(*rows["features"], strict=True)]
+    kinds = [[np.frombuffer(f, dtype=np.int32) for f in kind] for kind in zip(*rows["features"], strict=True)]
     votes = [truth, *np.stack(rows["patterns"]).astype(float).T]
     votes += [np.array([np.isin(f, list(lexicon)).any() for f in kinds[0]], dtype=float) for lexicon in _lexicons()]
     half = np.random.default_rng(seed).permutation(len(rows)) % 2
