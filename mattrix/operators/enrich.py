@@ -18,34 +18,17 @@ from pyspark.sql import functions as F
 from mattrix.functions import fields
 from mattrix.functions.text import collapse_ws, is_blank, nfc, strip_ws, title_case
 
-# Largest dictionary that may be broadcast or inlined into a plan.
-MAX_DICTIONARY_ROWS = 100_000
-
 OTHER_BRAND = "khác"
 MISSING_BRAND = "đang cập nhật"
 
 
-def checked_small(df: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS,
-                  bound_by: DataFrame | None = None) -> DataFrame:
-    """``df`` marked for broadcast after proving it has at most ``max_rows``
-    rows.  ``bound_by`` is an input with at least as many rows as ``df``
-    (e.g. the table a grouped ``df`` comes from); counting it instead skips
-    computing ``df`` only to size it."""
-    n = (bound_by if bound_by is not None else df).limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"dictionary has more than {max_rows} rows; refusing to broadcast it")
-    return F.broadcast(df)
-
-
-def registry_entries(registry: DataFrame, max_rows: int = MAX_DICTIONARY_ROWS) -> list:
+def registry_entries(registry: DataFrame) -> list:
     """The registry as (shop, alias, brand, origin, priority) tuples in
-    priority order, after a size check; used to inline contains-matching."""
-    rows = (registry.select(nfc(F.col("shop")).alias("shop"), nfc(F.col("alias")).alias("alias"),
+    priority order, to inline contains-matching.  It is a hand-kept
+    dictionary whose size does not depend on the catalog."""
+    return (registry.select(nfc(F.col("shop")).alias("shop"), nfc(F.col("alias")).alias("alias"),
                             nfc(F.col("brand")).alias("brand"), "origin", "priority")
-            .dropDuplicates().orderBy("shop", "priority", "alias").limit(max_rows + 1).collect())
-    if len(rows) > max_rows:
-        raise ValueError(f"dictionary has more than {max_rows} rows; refusing to inline it")
-    return rows
+            .dropDuplicates().orderBy("shop", "priority", "alias").collect())
 
 
 ENTRY_TYPE = "array<struct<shop:string,alias:string,brand:string,origin:string,priority:int>>"
@@ -80,7 +63,7 @@ def normalize_brands(df: DataFrame, registry: DataFrame, col: str = "brand", sho
     otherwise the text title-cased.  Text is compared in NFC."""
     clean = nfc(collapse_ws(F.col(col)))
     tmp = df.withColumn("_bclean", clean).withColumn("_bkey", F.lower(F.col("_bclean")))
-    aliases = checked_small(alias_table(registry), bound_by=registry).withColumnRenamed("shop", "_bshop")
+    aliases = alias_table(registry).withColumnRenamed("shop", "_bshop")
     joined = tmp.join(aliases, (F.col(shop) == F.col("_bshop")) & (F.col("_bkey") == F.col("alias")), "left")
     value = (F.when(is_blank(F.col("_bclean")), F.lit(None).cast("string"))
              .when(F.col("alias").isNotNull(), F.col("_brand"))
@@ -103,7 +86,7 @@ def lookup_origin(df: DataFrame, registry: DataFrame, col: str = "brand", shop:
                   out: str = "origin") -> DataFrame:
     """Origin by exact lookup of the trimmed, lower-cased brand in the shop's
     dictionary; a miss or blank brand gives null.  Stored text, not standardized."""
-    aliases = checked_small(alias_table(registry), bound_by=registry).withColumnRenamed("shop", "_bshop")
+    aliases = alias_table(registry).withColumnRenamed("shop", "_bshop")
     tmp = df.withColumn("_bkey", nfc(F.lower(strip_ws(F.col(col)))))
     joined = tmp.join(aliases, (F.col(shop) == F.col("_bshop")) & (F.col("_bkey") == F.col("alias")), "left")
     return joined.withColumn(out, F.col("_origin")).drop("_bkey", "_bshop", "alias", "_brand", "_origin")

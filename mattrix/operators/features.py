@@ -25,12 +25,10 @@ from pyspark.sql import functions as F
 from mattrix.functions import rules
 from mattrix.functions.text import is_blank
 from mattrix.operators import catalog as cat
-from mattrix.operators.enrich import checked_small
 
 # Tokens: maximal runs of two or more word characters (letters, digits, _).
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 SCALE_FEATURES = ["log_price", "log_reviews", "log_sold", "rating", "warranty", "thickness", "width", "length"]
-MAX_BRANDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -207,8 +205,8 @@ class Encoder:
 
 def encoder_from_state(state: DataFrame) -> Encoder:
     """Small, bounded parts of the state come to the driver (widths, seven
-    levels, eight moments); vocabularies and brands stay tables and are
-    broadcast after a size check."""
+    levels, eight moments); vocabularies and brands stay tables that
+    Spark joins by their size."""
     desc = state.filter(F.col("block") == "description").select(F.col("item").alias("term"), "idx",
                                                                  F.col("weight").alias("idf"))
     mat = state.filter(F.col("block") == "material").select(F.col("item").alias("term"), "idx",
@@ -216,8 +214,6 @@ def encoder_from_state(state: DataFrame) -> Encoder:
     brands = state.filter(F.col("block") == "brand").select(F.col("item").alias("brand"), "idx")
     small = state.filter(F.col("block").isin("firmness", "scale", "impute")).collect()
     counts = {r["block"]: r["n"] for r in state.groupBy("block").agg(F.count(F.lit(1)).alias("n")).collect()}
-    if counts.get("brand", 0) > MAX_BRANDS:
-        raise ValueError("too many brand levels to broadcast")
     levels = [r["item"] for r in sorted((r for r in small if r["block"] == "firmness"), key=lambda r: r["idx"])]
     moments = {r["item"]: (r["mean"], r["weight"]) for r in small if r["block"] == "scale"}
     imp = [r["mean"] for r in small if r["block"] == "impute"]
@@ -240,14 +236,13 @@ def encode(rows: DataFrame, enc: Encoder, weights: Sequence[float] = (40.0, 30.0
     mat_tf = mat_tf if mat_tf is not None else doc_term_counts(rows, "material_type")
     desc = doc_maps(doc_weights(desc_tf, enc.desc_vocab), 0)
     mat = doc_maps(doc_weights(mat_tf, enc.mat_vocab), d)
-    brands = checked_small(enc.brands, MAX_BRANDS)
     base = with_logs(rows).withColumns({
         "_dkey": F.md5("description"), "_mkey": F.md5("material_type"),
         "popularity_score": popularity(F.col("rating"), F.col("reviews"), F.col("product_sold_number"), weights),
     })
     joined = (base.join(desc.withColumnRenamed("_key", "_dkey").withColumnRenamed("_m", "_dm"), "_dkey", "left")
-              .join(F.broadcast(mat.withColumnRenamed("_key", "_mkey").withColumnRenamed("_m", "_mm")), "_mkey", "left")
-              .join(brands.withColumnRenamed("idx", "_bidx"), "brand", "left"))
+              .join(mat.withColumnRenamed("_key", "_mkey").withColumnRenamed("_m", "_mm"), "_mkey", "left")
+              .join(enc.brands.withColumnRenamed("idx", "_bidx"), "brand", "left"))
     empty = F.create_map().cast("map<int,double>")
     brand_map = F.when(F.col("_bidx").isNotNull(),
                        F.create_map((F.col("_bidx") + d + m).cast("int"), F.lit(1.0))).otherwise(empty)
