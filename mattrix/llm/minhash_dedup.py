@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     Documents with equal sets form one class.  Each bucket first links its
     classes to its smallest class, which joins large groups of near copies at
     the cost of one comparison a member.  Only classes that a bucket still
-    holds apart are then compared with each other.
+    holds apart are then compared, where they share a shingle rare enough.
     """
     ship_package(docs.sparkSession)
     sets = materialize(_read_sets(docs, words), "shingle-sets")
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     leaders = shared.groupBy("key").agg(F.min("node").alias("b"))
     stars = shared.join(leaders, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     links = materialize(_confirmed(stars, classes, sets, percent), "star-links")
-    apart = _pairs_apart(shared, connected_components(links))
+    apart = _pairs_apart(shared, connected_components(links), sets, percent)
     more = materialize(_confirmed(apart, classes, sets, percent), "other-links")
     groups = connected_components(links.union(more))
 
@@ -162,16 +162,43 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _pairs_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Distinct pairs of nodes that share a bucket but no component.
+def _pairs_apart(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of nodes from buckets that hold several components whose
+    sets may still be similar enough, though their components differ.
 
-    In each bucket the component with the most nodes is set aside: only the
-    other nodes are paired, with each other and with its nodes."""
+    Shingles are put in order from the rarest to the most frequent.  What two
+    sets share starts at their first common shingle, so it must have enough
+    shingles after it in both.  In a group of copies with many edits each, the
+    rare shingles differ, and most of its pairs are never made."""
     marked = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    sizes = marked.groupBy("key", "component").agg(F.count("node").alias("n"))
+    several = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    nodes = marked.join(several, "key").select("node", "component").distinct()
+    members = materialize(_members(nodes.join(sets.select(F.col("row").alias("node"), "members"), "node")), "members")
+
+    counts = members.groupBy("key").agg(F.count("node").alias("n")).where("n > 1")
+    after = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "key"))
+    early = members.join(counts, "key").withColumn("after", after).where(F.col("after") * 100 >= F.col("size") * percent)
+    early = materialize(early.select("key", "node", "component", "size", "after"), "rare-members")
+
+    # The component with the most nodes is set aside for each shingle: only the
+    # other nodes are paired, with each other and with its nodes.
+    sizes = early.groupBy("key", "component").agg(F.count("node").alias("n"))
     split = (sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("n").alias("parts"))
              .where("parts > 1").select("key", F.col("top.component").alias("main")))
-    marked = materialize(marked.join(split, "key"), "split-buckets")
-    minor = marked.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("own"))
-    return (minor.join(marked, "key").where("own <> component and (a > node or component = main)")
+    early = early.join(split, "key")
+    minor = early.where("component <> main").select(
+        "key", F.col("node").alias("a"), F.col("component").alias("own"), F.col("size").alias("own_size"), F.col("after").alias("own_after"))
+    enough = F.least("after", "own_after") * (100 + percent) >= (F.col("size") + F.col("own_size")) * percent
+    return (minor.join(early, "key").where(enough & F.expr("own <> component and (a > node or component = main)"))
             .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b")).distinct())
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    """A row for each member (``key``) of each node's set, with the set's size."""
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for r in batch.itertuples():
+                keys = np.frombuffer(r.members, dtype=np.uint32).astype(np.int64)
+                yield pd.DataFrame({"key": keys, "node": r.node, "component": r.component, "size": len(keys)})
+
+    return nodes.select("node", "component", "members").mapInPandas(spread, "key bigint, node bigint, component bigint, size bigint")
