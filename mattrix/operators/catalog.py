@@ -223,18 +223,6 @@ def dedup_variants(df: DataFrame, keys: Sequence[str] = ("product_name", "brand"
     return df.join(firsts, "variant_id", "left_semi")
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str], pick: str,
-                  latest: bool = False) -> DataFrame:
-    """One row per key: the row with the smallest (or, with ``latest``, the
-    largest) ``order`` tuple, found by partial aggregation on ``pick`` (a
-    unique column) and joined back."""
-    agg = F.max if latest else F.min
-    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    chosen = (df.groupBy(*key_cols).agg(agg(F.struct(*order, pick)).alias("_c"))
-              .select(F.col(f"_c.{pick}").alias(pick)))
-    return df.join(chosen, pick, "left_semi")
-
-
 # Plausible ranges: rule name, column, comparison, bound.
 RANGE_RULES = [
     ("price", "price", ">", 50_000_000),

@@ -27,7 +27,9 @@ VOID = {"br", "img", "meta", "input", "hr", "link", "source", "area", "base", "c
 SKIP_TEXT = {"script", "style", "head", "title"}
 BLOCK = {"p", "div", "li", "ul", "ol", "br", "tr", "table", "section", "article", "h1", "h2", "h3", "h4", "h5",
          "h6", "header", "footer", "main", "nav"}
-IMPLIED_END = {"p": {"p"}, "li": {"li"}, "option": {"option"}, "tr": {"tr"}, "td": {"td"}}
+IMPLIED_END = {"p": {"p"}, "li": {"li"}, "option": {"option"}}
+#: Rows and cells that a new row or cell of the same table ends.
+TABLE_PARTS = {"tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
 class Node:
@@ -55,13 +57,25 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         closes = IMPLIED_END.get(tag)
-        if closes and self.stack[-1].tag in closes:
+        if tag in TABLE_PARTS:
+            self._close_cells(TABLE_PARTS[tag])
+        elif closes and self.stack[-1].tag in closes:
             self.stack.pop()
         node = Node(tag, attrs, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID:
             self.stack.append(node)
 
+    def _close_cells(self, tags: set[str]):
+        """End open rows or cells of the innermost table, with what they hold."""
+        first = len(self.stack)
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag == "table":
+                break
+            if self.stack[i].tag in tags:
+                first = i
+        del self.stack[first:]
+
     def handle_startendtag(self, tag, attrs):
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         self.stack[-1].children.append(Node(tag, attrs, self.stack[-1]))
@@ -84,10 +98,12 @@ def parse_html(html: str) -> Node:
 
 
 def walk(node: Node) -> Iterator[Node]:
-    for ch in node.children:
-        if isinstance(ch, Node):
-            yield ch
-            yield from walk(ch)
+    """All elements below ``node`` in document order, at any depth."""
+    waiting = [ch for ch in reversed(node.children) if isinstance(ch, Node)]
+    while waiting:
+        found = waiting.pop()
+        yield found
+        waiting += [ch for ch in reversed(found.children) if isinstance(ch, Node)]
 
 
 def find_all(node: Node, pred: Callable[[Node], bool]) -> list[Node]:
@@ -130,27 +146,27 @@ def text(node: Node | None) -> str | None:
         return None
     parts: list[str] = []
 
-    def rec(n: Node):
-        for ch in n.children:
-            if isinstance(ch, str):
-                parts.append(ch)
-            elif ch.tag not in SKIP_TEXT:
-                block = ch.tag in BLOCK
-                if block:
-                    parts.append("\n")
-                rec(ch)
-                if block:
-                    parts.append("\n")
-    rec(node)
+    waiting = list(reversed(node.children))
+    while waiting:
+        ch = waiting.pop()
+        if isinstance(ch, str):
+            parts.append(ch)
+        elif ch.tag not in SKIP_TEXT:
+            edge = ["\n"] if ch.tag in BLOCK else []
+            waiting += edge + ch.children[::-1] + edge
     lines = [ln.strip() for ln in "".join(parts).split("\n")]
     return "\n".join(ln for ln in lines if ln)
 
 
 def _price_text(node: Node | None) -> str | None:
-    """Shown price; a sale price (ins) wins over a struck list price (del)."""
+    """Shown price; a sale price (ins) wins over a struck list price (del),
+    inside the price element or beside it."""
     if node is None:
         return None
-    sale = find(node, el("ins"))
+    struck = node
+    while struck is not None and struck.tag != "del":
+        struck = struck.parent
+    sale = find(node if struck is None else struck.parent, el("ins"))
     return text(sale) if sale is not None else text(node)
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mattrix.functions import fields, rules
@@ -167,9 +167,13 @@ def latest_crawl_per_link(spark: SparkSession, base: str) -> DataFrame:
 
 def merge_latest(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Latest crawl per (shop, link) over a stored table and a new batch;
-    ties go to the higher record_id."""
+    ties go to the higher record_id.  A batch that arrives again changes
+    nothing, and records without a link stand for themselves."""
     rows = batch if stored is None else stored.unionByName(batch, allowMissingColumns=True)
-    return cat.first_per_key(rows, ["shop", "link"], ["crawled_at"], "record_id", latest=True)
+    no_link = F.coalesce(F.trim("link"), F.lit("")) == ""
+    newest = Window.partitionBy("shop", F.trim("link"), F.when(no_link, F.col("record_id"))).orderBy(
+        F.desc("crawled_at"), F.desc("record_id"))
+    return rows.withColumn("_newest", F.row_number().over(newest)).where("_newest = 1").drop("_newest")
 
 
 def load_product_feeds(spark: SparkSession, base: str) -> DataFrame:
@@ -218,8 +222,9 @@ def resolve_warranty(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """All shops' raw feeds to the clean variant catalog."""
-    return cat.clean_catalog(_feed(spark, base), _registry(spark, base))
+    """All shops' raw feeds to the clean variant catalog, from the latest crawl
+    of each product."""
+    return cat.clean_catalog(merge_latest(_feed(spark, base), None), _registry(spark, base))
 
 
 # DuckDB SQL stating what the jobs above return; the tests compare each job with it.

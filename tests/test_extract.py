@@ -56,3 +56,13 @@ def test_failures_and_latest(spark):
     f = {(r["shop"], r["page_kind"]): r for r in extract.fetch_failures(pages(spark)).collect()}
     assert (f[("demngon", "detail")]["failed"], f[("demngon", "detail")]["urls_never_ok"]) == (1, 0)
     assert [r["page_id"] for r in extract.latest_pages(pages(spark)).orderBy("page_id").collect()] == [1, 2]
+
+
+def test_odd_markup():
+    # Invented markup: cells left open, deep nesting, a struck price beside the sale price.
+    root = extract.parse_html("<table><tr><td>A<td><b>1<tr><td>B<td>2</table>" + "<div>" * 5000 + "deep")
+    assert [[extract.text(c) for c in extract.find_all(r, extract.el("td"))] for r in extract.find_all(root, extract.el("tr"))] == [
+        ["A", "1"], ["B", "2"]]
+    assert extract.text(root).endswith("deep")
+    page = '<p><del><span class="amount">900</span></del> <ins><span class="amount">800</span></ins></p>'
+    assert extract.parse_page("khoemdem", "https://shop.example/a", "detail", page)["price_text"] == "800"
