@@ -2,8 +2,9 @@
 
 A text becomes a normalised TF-IDF vector of hashed three-byte grams.  Each
 language is described by several centroids, found by clustering its training
-vectors; a text takes the language of the most similar centroid (cosine), and
-is rejected when even that one is too far away.
+vectors; a text takes the language of the most similar centroid (cosine).  It
+is rejected when it is much further away than that language's own texts of its
+length are: short texts share fewer grams with a centroid than long ones do.
 """
 
 from __future__ import annotations
@@ -17,19 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mattrix.llm.words import NON_LETTERS_TO_SPACE
-from mattrix.session import ship_package
+from mattrix.session import materialize, ship_package
 
 UNDETERMINED = "und"
 
 
 @dataclass
 class LanguageProfiles:
-    """Centroids (one column each) with their languages, and the weight of
-    each n-gram bucket."""
+    """Centroids (one column each) with their languages, the weight of each
+    n-gram bucket, and the median cosine that unseen texts of a centroid's
+    language reach, by length class (0 where unknown)."""
 
     languages: np.ndarray
     centroids: np.ndarray
     idf: np.ndarray
+    typical: np.ndarray
 
 
 def gram_counts(text: str, buckets: int) -> np.ndarray:
@@ -49,6 +52,11 @@ def _weights(counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return there, weight / norm if norm else weight
 
 
+def _length_class(there: np.ndarray) -> int:
+    """Class of a text by its number of different grams, in powers of two."""
+    return len(there).bit_length()
+
+
 def _document_frequencies(texts: DataFrame, buckets: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, n = np.zeros(buckets, dtype=np.int64), 0
@@ -70,7 +78,9 @@ def fit_languages(labelled: DataFrame, buckets: int = 8192, centroids: int = 4,
                   seed: int = 17) -> LanguageProfiles:
     """Learn profiles from columns text and lang; rows without either are
     skipped.  Gram weights count every row; centroids are clustered on about
-    ``fit_rows`` rows, in equal parts of each language."""
+    ``fit_rows`` rows, in equal parts of each language.  How near a language's
+    texts come is measured on the same rows, each against centroids of the
+    half that it is not in."""
     ship_package(labelled.sparkSession)
     labelled = labelled.select("text", "lang").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     frequencies = _document_frequencies(labelled.select("text"), buckets)
@@ -87,17 +97,50 @@ def fit_languages(labelled: DataFrame, buckets: int = 8192, centroids: int = 4,
                 there, weight = _weights(gram_counts(text, buckets), idf)
                 dense[there] = weight
                 rows.append(dense.tobytes())
-            yield pd.DataFrame({"lang": batch["lang"], "vector": rows})
-
-    sample = (labelled.sampleBy("lang", {k: min(1.0, share / n) for k, n in sizes.items()}, seed).limit(2 * fit_rows)
-              .mapInPandas(vectors, "lang string, vector binary").toPandas())
-    languages, columns = [], []
-    for lang, rows in sample.sort_values(["lang", "vector"]).groupby("lang")["vector"]:
-        found = _cluster(np.stack([np.frombuffer(v, dtype=np.float16) for v in rows]).astype(np.float32), centroids, seed)
+            yield pd.DataFrame({"lang": batch["lang"], "half": batch["half"], "vector": rows})
+
+    sample = labelled.sampleBy("lang", {k: min(1.0, share / n) for k, n in sizes.items()}, seed).limit(2 * fit_rows)
+    # Copies of a text fall in the same half.
+    sample = materialize(sample.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int")), "language-sample")
+    sample = sample.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
+    rows = sample.mapInPandas(vectors, "lang string, half int, vector binary").toPandas()
+    languages, columns, halves = [], [], {}
+    for lang, own in rows.sort_values(["lang", "vector"]).groupby("lang"):
+        table = np.stack([np.frombuffer(v, dtype=np.float16) for v in own["vector"]]).astype(np.float32)
+        found = _cluster(table, centroids, seed)
         languages += [lang] * len(found)
         columns.append(found)
+        for half in own["half"].unique():
+            halves[lang, half] = _cluster(table[own["half"] == half], centroids, seed)
     table = np.concatenate(columns) if columns else np.zeros((0, buckets), dtype=np.float32)
-    return LanguageProfiles(np.array(languages, dtype=object), np.ascontiguousarray(table.T), idf)
+    typical = _typical_cosines(sample, halves, idf).reindex(languages).to_numpy(dtype=np.float64, na_value=0.0)
+    return LanguageProfiles(np.array(languages, dtype=object), np.ascontiguousarray(table.T), idf, typical)
+
+
+def _typical_cosines(sample: DataFrame, halves: dict[tuple[str, int], np.ndarray], idf: np.ndarray) -> pd.DataFrame:
+    """Median cosine by language (rows) and length class (columns).  Each text
+    counts whole and by its beginnings of 2, 4, 8... characters, so short
+    classes are known even where all texts are long."""
+    other = sample.sparkSession.sparkContext.broadcast(halves)
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for lang, half, text in zip(batch["lang"], batch["half"], batch["text"], strict=True):
+                centers = other.value.get((lang, 1 - half))
+                if centers is None:
+                    continue
+                for power in range(1, len(text).bit_length() + 1):
+                    there, weight = _weights(gram_counts(text[:1 << power], len(idf)), idf)
+                    if len(there):
+                        found.append((lang, _length_class(there), float(np.max(centers[:, there] @ weight))))
+            yield pd.DataFrame(found, columns=["lang", "size", "cosine"])
+
+    medians = (sample.mapInPandas(measure, "lang string, size int, cosine double")
+               .groupBy("lang", "size").agg(F.median("cosine").alias("cosine")).toPandas())
+    table = medians.pivot(index="lang", columns="size", values="cosine")
+    # Texts longer than any seen are held to the longest class.
+    return table.reindex(columns=range(len(idf).bit_length() + 1)).ffill(axis=1)
 
 
 def _cluster(vectors: np.ndarray, k: int, seed: int, rounds: int = 10) -> np.ndarray:
@@ -111,33 +154,36 @@ def _cluster(vectors: np.ndarray, k: int, seed: int, rounds: int = 10) -> np.nda
     return centers
 
 
-def identify_languages(docs: DataFrame, profiles: LanguageProfiles, max_distance: float = 0.96) -> DataFrame:
+def identify_languages(docs: DataFrame, profiles: LanguageProfiles, max_distance: float = 0.96,
+                       min_share: float = 0.5) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (cosine with the nearest
     centroid, 0 to 1) and ``accepted``.
 
     A null text or one without a letter is ``und``, scores 0 and is not
-    accepted; nor is a text further than ``max_distance`` (1 - cosine) from
-    every centroid, though it keeps its nearest language.  Input columns named
-    like an output column are replaced.
+    accepted.  Nor is a text whose score is below ``min_share`` of what texts
+    of its nearest language and its length typically reach, or one further than
+    ``max_distance`` (1 - cosine) from every centroid; both keep their nearest
+    language.  Input columns named like an output column are replaced.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("lang_pred", "score", "accepted")
     model = docs.sparkSession.sparkContext.broadcast(profiles)
 
-    @F.pandas_udf("struct<lang_pred string, score double>")
+    @F.pandas_udf("struct<lang_pred string, score double, accepted boolean>")
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        p, langs, scores = model.value, [], []
+        p, langs, scores, accepted = model.value, [], [], []
         for text in texts:
             if text is None or not len(p.languages) or not any(map(str.isalpha, text)):
                 langs.append(UNDETERMINED)
                 scores.append(0.0)
+                accepted.append(False)
                 continue
             there, weight = _weights(gram_counts(text, len(p.idf)), p.idf)
             cosines = weight @ p.centroids[there]
             best = int(np.argmax(cosines))
             langs.append(p.languages[best])
             scores.append(float(min(1.0, max(0.0, cosines[best]))))
-        return pd.DataFrame({"lang_pred": langs, "score": scores})
+            accepted.append(scores[-1] >= max(1 - max_distance, min_share * p.typical[best, _length_class(there)]))
+        return pd.DataFrame({"lang_pred": langs, "score": scores, "accepted": accepted})
 
-    return (docs.withColumn("_nearest", nearest("text")).select(*docs.columns, "_nearest.*")
-            .withColumn("accepted", (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 1 - max_distance)))
+    return docs.withColumn("_nearest", nearest("text")).select(*docs.columns, "_nearest.*")

@@ -86,6 +86,19 @@ def test_languages_and_rejection(spark):
     assert all(out[i].lang_pred == "und" and not out[i].accepted for i in (900, 901, 902)) and not out[903].accepted
 
 
+def test_unknown_language_in_a_known_script_is_rejected(spark):
+    rng = random.Random(7)
+    sounds = {"xx": ["ka", "to", "mi", "ra", "sen"], "yy": ["sch", "ung", "ver", "ber", "sen"], "zz": ["lo", "pi", "gu", "ver", "mi"]}
+    rows = [(i, " ".join("".join(rng.choices(sounds[l], k=3)) for _ in range(rng.choice([2, 5, 20, 80, 300]))), l)
+            for i, l in enumerate(["xx", "yy", "zz"] * 200)]
+    docs = spark.createDataFrame(rows, DOCS + ", lang string")
+    profiles = fit_languages(docs.where("lang != 'zz' and doc_id < 400"))
+    out = identify_languages(docs.where("doc_id >= 400"), profiles).toPandas()
+    known, long = out["lang"] != "zz", out["text"].str.len() > 100
+    assert out[known]["accepted"].mean() > 0.98 and (out[known]["lang_pred"] == out[known]["lang"]).all()
+    assert not out[~known & long]["accepted"].any() and (out[~known & long]["score"] > 0.04).all()
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     rng, docs, labels = random.Random(2), [], []
     for i in range(600):
