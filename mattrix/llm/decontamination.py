@@ -20,6 +20,7 @@ from mattrix.session import materialize, ship_package
 SEED_WORDS = 3
 #: Bits of the filter that documents are scanned with: 8 MB at any size of the benchmark.
 FILTER_BITS = 26
+FOUND = "doc_id bigint, item_id bigint, score double, start bigint, end bigint"
 
 
 def _signed(hashes: np.ndarray) -> np.ndarray:
@@ -110,12 +111,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored.  Null or empty texts, and items of fewer than three words,
-    match nothing.  Repeated rows count once.  Words are compared lower-cased
+    match nothing, so without a longer item the result is empty.  Repeated rows count once.  Words are compared lower-cased
     and without ASCII punctuation.
     """
     ship_package(docs.sparkSession)
     items = materialize(_word_rows(benchmark, "item_id").where(F.size("words") >= SEED_WORDS).distinct(), "items")
-    reach = (items.agg(F.max(F.size("words"))).first()[0] or 0) * 3 // 2
+    longest = items.agg(F.max(F.size("words"))).first()[0]
+    if longest is None:
+        return docs.sparkSession.createDataFrame([], FOUND)
+    reach = longest * 3 // 2
     seeds = materialize(rare_seeds(items, word_frequencies(docs, items), rarity), "seeds")
     wanted = docs.sparkSession.sparkContext.broadcast(_bitmap_of(seeds.select("gram")))
 
@@ -155,7 +159,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "start", "end"]).astype(
                 {"doc_id": "Int64", "item_id": "Int64"})
 
-    scored = pairs.mapInPandas(score, "doc_id bigint, item_id bigint, score double, start bigint, end bigint")
+    scored = pairs.mapInPandas(score, FOUND)
     best = F.max(F.struct("score", -F.col("start"), "end")).alias("best")
     return scored.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.score", (-F.col("best.col2")).alias("start"), "best.end")

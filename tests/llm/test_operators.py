@@ -135,6 +135,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert found[1, 0].score == 1 and (found[1, 0].start, found[1, 0].end) == (1, 41) and 0.5 <= found[2, 1].score < 0.9
 
 
+def test_nothing_is_found_without_items_or_documents(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, None), (3, "")], DOCS)
+    items = spark.createDataFrame([(1, "one two three"), (2, "two words"), (3, None)], "item_id bigint, text string")
+    for some_docs, some_items in [(docs, items.limit(0)), (docs, items.where("item_id > 1")), (docs.limit(0), items),
+                                  (docs.where("doc_id > 1"), items)]:
+        out = find_contamination(some_docs, some_items)
+        assert out.columns == ["doc_id", "item_id", "score", "start", "end"] and out.count() == 0
+    assert find_contamination(docs, items).count() == 1
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, docs = random.Random(4), [(900, None), (901, ""), (902, "a b"), (903, "A  b")]
     for base in range(12):
