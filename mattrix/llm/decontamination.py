@@ -104,10 +104,13 @@ def align(item: np.ndarray, passage: np.ndarray, gap: float = 0.5, miss: float =
     return best, end
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, rarity: float = 1e-6) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, rarity: float = 1e-6,
+                       min_words: int = 30) -> DataFrame:
     """One row per (doc_id, item_id) found: ``score`` (alignment score over
     the item's words, 1 for a verbatim copy) and the best match's word range
-    ``start`` to ``end`` in the document.
+    ``start`` to ``end`` in the document.  A pair counts as found from a score
+    of ``min_score``, or from an alignment score of ``min_words``: an excerpt
+    that long is no chance, however small a part of its item it is.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored.  Null or empty texts, and items of fewer than three words,
@@ -153,7 +156,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, min_score: float =
             rows = []
             for r in batch.itertuples():
                 best, end = align(r.words, r.passage)
-                if best >= min_score * len(r.words):
+                if best >= min(min_score * len(r.words), min_words):
                     _, back = align(r.words[::-1], r.passage[:end][::-1])
                     rows.append((r.doc_id, r.item_id, best / len(r.words), r.start + end - back, r.start + end))
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "start", "end"]).astype(

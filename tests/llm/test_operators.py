@@ -135,6 +135,15 @@ def test_edited_benchmark_items_are_found(spark):
     assert found[1, 0].score == 1 and (found[1, 0].start, found[1, 0].end) == (1, 41) and 0.5 <= found[2, 1].score < 0.9
 
 
+def test_long_excerpt_of_a_longer_item_is_found(spark):
+    rng = random.Random(8)
+    item = words(rng, 500)
+    docs = [(1, " ".join(words(rng, 100) + item[150:350] + words(rng, 100))), (2, " ".join(words(rng, 100) + item[:15] + words(rng, 100)))]
+    out = find_contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    (found,) = out.collect()
+    assert found.doc_id == 1 and 0.39 < found.score < 0.42 and abs(found.start - 100) < 4 and abs(found.end - 300) < 4
+
+
 def test_nothing_is_found_without_items_or_documents(spark):
     docs = spark.createDataFrame([(1, "one two three four"), (2, None), (3, "")], DOCS)
     items = spark.createDataFrame([(1, "one two three"), (2, "two words"), (3, None)], "item_id bigint, text string")
