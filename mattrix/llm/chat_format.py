@@ -22,22 +22,25 @@ def rotate_perspectives(turns: DataFrame, segment_turns: int = 64) -> DataFrame:
 
     ``turns`` has conv_id, turn, role and text.  Turns are ordered by ``turn``
     (nulls first), then role and text; repeated rows are kept.  A dialogue
-    longer than ``segment_turns`` goes on in further segments, each rendered
-    for those who speak in it, so no dialogue is ever gathered whole in one
-    task.  Null conv_ids form one dialogue.  A null text is an empty turn.  A
+    longer than ``segment_turns`` goes on in further segments, so it is never
+    gathered whole in one task.  Every speaker of the dialogue gets all of its
+    segments, also those they are silent in: a speaker's texts, joined in the
+    order of ``segment``, are the whole dialogue.  Null conv_ids form one
+    dialogue.  A null text is an empty turn.  A
     turn without a role is an unnamed user and gets no rendering of its own;
     neither does ``system``.  Other columns of ``turns`` are ignored.
     """
     ordered = dense_position(turns.select("conv_id", "turn", "role", "text"), [],
                              [F.col("conv_id"), F.col("turn"), F.col("role"), F.col("text")], name="position")
-    first = ordered.groupBy(F.col("conv_id").alias("id")).agg(F.min("position").alias("first"))
-    segments = (ordered.join(first, F.col("conv_id").eqNullSafe(F.col("id")))
+    dialogues = ordered.groupBy(F.col("conv_id").alias("id")).agg(
+        F.min("position").alias("first"), F.collect_set(F.when(F.col("role") != "system", F.col("role"))).alias("speakers"))
+    segments = (ordered.join(dialogues.select("id", "first"), F.col("conv_id").eqNullSafe(F.col("id")))
                 .withColumn("segment", F.floor((F.col("position") - F.col("first")) / segment_turns))
                 .groupBy("conv_id", "segment")
                 .agg(F.array_sort(F.collect_list(F.struct(
                     "position", "role", F.coalesce("text", F.lit("")).alias("text")))).alias("turns")))
-    speakers = F.array_distinct(F.filter(F.col("turns.role"), lambda r: r.isNotNull() & (r != "system")))
-    voiced = segments.select("*", F.explode(speakers).alias("speaker"))
+    voiced = (segments.join(dialogues.select("id", "speakers"), F.col("conv_id").eqNullSafe(F.col("id")))
+              .select("conv_id", "segment", "turns", F.explode("speakers").alias("speaker")))
     pieces = F.transform("turns", lambda t: _piece(t, F.col("speaker")))
     return voiced.withColumn("pieces", pieces).select(
         "conv_id", "segment", "speaker", F.size("turns").alias("n_turns"),

@@ -74,6 +74,18 @@ def test_every_speaker_is_rendered(spark):
     assert "<|im_start|>user name=bob\n" in next(r.text for r in out if r.speaker == "ann")
 
 
+def test_segments_join_to_the_whole_dialogue_for_every_speaker(spark):
+    turns = [(i % 2 or None, i, "bob" if i < 2 else "ann" if i % 3 else "system", f"turn {i}") for i in range(100)]
+    turns = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    whole = {(r.conv_id, r.speaker): r for r in rotate_perspectives(turns, segment_turns=1000).collect()}
+    parts = {}
+    for r in sorted(rotate_perspectives(turns, segment_turns=8).collect(), key=lambda r: r.segment):
+        text, spans = parts.get((r.conv_id, r.speaker), ("", []))
+        parts[r.conv_id, r.speaker] = text + r.text, spans + [(len(text) + m.start, len(text) + m.end) for m in r["mask"]]
+    assert set(whole) == {(c, s) for c in (1, None) for s in ("ann", "bob")}
+    assert parts == {k: (r.text, [tuple(m) for m in r["mask"]]) for k, r in whole.items()}
+
+
 def test_languages_and_rejection(spark):
     rng = random.Random(1)
     sounds = {"xx": ["ka", "to", "mi", "ra"], "yy": ["sch", "ung", "ver", "ber"]}
