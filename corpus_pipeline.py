@@ -29,18 +29,28 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return quality.score_quality(docs, model, metadata=["n_chars"]).where("predicted = 1").select(*docs.columns)
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a written ``row_id``: a doc_id may be null or repeated, so
+    a decision on one row is joined back by the row's own id."""
+    return materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "corpus-rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; repeated rows count as
     one document."""
-    kept = minhash_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    rows = _with_row_ids(docs)
+    found = minhash_dedup.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    kept = found.where("kept").select(F.col("doc_id").alias("row_id"))
+    return rows.join(kept, "row_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.find_contamination(docs, table(spark, base_dir, "benchmark"))
-    found = found.select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    rows = _with_row_ids(docs)
+    found = decontamination.find_contamination(rows.select(F.col("row_id").alias("doc_id"), "text"),
+                                               table(spark, base_dir, "benchmark"))
+    found = found.select(F.col("doc_id").alias("row_id")).distinct()
+    return rows.join(found, "row_id", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
