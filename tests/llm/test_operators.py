@@ -157,6 +157,9 @@ def test_long_excerpt_of_a_longer_item_is_found(spark):
 
 
 def test_nothing_is_found_without_items_or_documents(spark):
+    # A broadcast of no items would let Spark skip the documents.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     docs = spark.createDataFrame([(1, "one two three four"), (2, None), (3, "")], DOCS)
     items = spark.createDataFrame([(1, "one two three"), (2, "two words"), (3, None)], "item_id bigint, text string")
     for some_docs, some_items in [(docs, items.limit(0)), (docs, items.where("item_id > 1")), (docs.limit(0), items),
