@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mattrix.llm import chat_format, decontamination, embedding_dedup, language_id, minhash_dedup, packing, quality, sharding, toxicity, url_filter
+from mattrix.llm import (chat_format, decontamination, embedding_dedup, language_id, minhash_dedup, packing, piece_tokens, quality,
+                         sharding, source_audit, toxicity, url_filter)
 from mattrix.session import table
 
 #: The crawl's rules: host, path, verdict.
@@ -94,3 +95,32 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and component of every embedding among those of its label."""
     return embedding_dedup.linked_embeddings(table(spark, base_dir, "embeddings"))
+
+
+def audit_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every source of a language differs from the others, and the terms
+    that set it apart."""
+    return source_audit.source_divergence(table(spark, base_dir, "documents"))
+
+
+def summarize_runs(found: DataFrame) -> DataFrame:
+    """Number of runs, the longest one and digests of all runs and of the
+    collapsed text, for each row that ``periodic_runs`` returned."""
+    runs = F.array_join(F.expr("transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n'))"), "")
+    # Among equal lengths the first start and then the smallest period wins.
+    best = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start as start, -r.period as period)))")
+    found = found.withColumn("best", best)
+    return found.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.start")).alias("start"), F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"), F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(runs, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number and digest of every document's piece ids, and a digest of the
+    text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = piece_tokens.encode_pieces(table(spark, base_dir, "documents"), path)
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
