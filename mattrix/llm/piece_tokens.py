@@ -11,6 +11,7 @@ and must come out the same.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
@@ -23,13 +24,17 @@ from sentencepiece import SentencePieceProcessor
 from mattrix.session import ship_package
 
 SPACE = "▁"
-#: Stretches whose ids a worker keeps, and their greatest length.
-KEPT_STRETCHES, KEPT_LETTERS = 500_000, 40
+#: Stretches after which a worker forgets those that it has not met again, and
+#: the greatest length of one that it keeps.
+KEPT_STRETCHES, KEPT_LETTERS = 400_000, 40
+#: Texts encoded at once.
+TEXTS_AT_ONCE = 1000
+NEVER = float("inf")
 
 
 class PieceMerger(dict):
     """Ids (as 32-bit numbers in bytes) by stretch of text; missing stretches
-    are encoded when asked for.
+    are encoded when asked for, unless an older generation knows them.
 
     Takes vocabularies of the merge type that leave texts as they are, but for
     a space in front, and write unknown letters byte by byte."""
@@ -53,20 +58,44 @@ class PieceMerger(dict):
         self.stretches = re.compile(
             f"{SPACE}*(?:{sign}*(?:{letter}+(?:{inner}{sign}*)?)+|{sign}+)|{SPACE}+|.", re.DOTALL).findall
         self.fresh: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, stretch: str) -> bytes:
-        ids = np.array(self.merge(stretch), dtype=np.int32).tobytes()
-        self.fresh[stretch] = ids
+        ids = self.older.get(stretch)
+        if ids is None:
+            ids = self.fresh[stretch] = array("i", self.merge(stretch)).tobytes()
         if len(stretch) <= KEPT_LETTERS:
             self[stretch] = ids
         return ids
 
     def merge(self, text: str) -> list[int]:
         """Ids of ``text``, in which spaces are written as in the pieces."""
-        parts: list[str] = list(text)
+        parts = self._merge_short(text) if len(text) <= KEPT_LETTERS else self._merge_long(text)
+        ids = []
+        for part in parts:
+            ids.extend([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])
+        return ids
+
+    def _merge_short(self, text: str) -> list[str]:
+        """Pieces of a short text: its agenda is a list that is searched anew
+        for each merge."""
+        parts, rank = list(text), self.ranks.get
+        agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        while agenda and (best := min(agenda)) < NEVER:
+            k = agenda.index(best)
+            del agenda[k]
+            parts[k] = piece = parts[k] + parts.pop(k + 1)
+            if k:
+                agenda[k - 1] = rank(parts[k - 1] + piece, NEVER)
+            if k < len(agenda):
+                agenda[k] = rank(piece + parts[k + 1], NEVER)
+        return parts
+
+    def _merge_long(self, text: str) -> list[str]:
+        """Pieces of a text of any length: its agenda is a heap."""
+        parts, ranks = list(text), self.ranks
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
-        ranks = self.ranks
         agenda = [(ranks[pair], k, pair) for k, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in ranks]
         heapify(agenda)
         while agenda:
@@ -83,10 +112,7 @@ class PieceMerger(dict):
                     heappush(agenda, (ranks[pair], left, pair))
             if (start := before[left]) >= 0 and (pair := parts[start] + piece) in ranks:
                 heappush(agenda, (ranks[pair], start, pair))
-        ids = []
-        for part in filter(None, parts):
-            ids.extend([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])
-        return ids
+        return [part for part in parts if part]
 
     def encode(self, text: str) -> np.ndarray:
         text = SPACE + text.replace(" ", SPACE) if text else ""
@@ -102,6 +128,7 @@ class PieceMerger(dict):
             raise ValueError("the sentencepiece library encodes these texts differently: not a merge-type vocabulary")
         self.fresh.clear()
         if len(self) > KEPT_STRETCHES:
+            self.older = dict(self)
             self.clear()
 
 
@@ -125,10 +152,12 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         # A worker serves many tasks; what it has seen stays with it.
         merger = _MERGERS.get(model) or _MERGERS.setdefault(model, PieceMerger(model))
         for batch in batches:
-            ids = [merger.encode(text) for text in batch["text"]]
-            merger.check()
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids,
-                                "decoded": [merger.library.decode(i.tolist()) for i in ids]})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.iloc[at:at + TEXTS_AT_ONCE]
+                ids = [merger.encode(text) for text in part["text"]]
+                merger.check()
+                yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids,
+                                    "decoded": [merger.library.decode(i.tolist()) for i in ids]})
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded string")

@@ -24,8 +24,10 @@ def odd_texts(library, n):
     return ["".join(rng.choice(ODD) if rng.random() < 0.6 else rng.choice(pieces) for _ in range(rng.randrange(25))) for _ in range(n)]
 
 
-def test_ids_equal_the_library(library, monkeypatch):
+@pytest.mark.parametrize("kept_letters", [2, 40])
+def test_ids_equal_the_library(library, monkeypatch, kept_letters):
     monkeypatch.setattr(piece_tokens, "KEPT_STRETCHES", 100)
+    monkeypatch.setattr(piece_tokens, "KEPT_LETTERS", kept_letters)
     with open(MODEL, "rb") as file:
         merger = PieceMerger(file.read())
     for text in odd_texts(library, 5000):
