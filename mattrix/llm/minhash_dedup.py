@@ -134,9 +134,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     are ignored.
 
     Documents with equal sets form one class.  Each bucket first links its
-    classes to its smallest class, which joins large groups of near copies at
-    the cost of one comparison a member.  Only classes that a bucket still
-    holds apart are then compared, where they share a shingle rare enough.
+    classes to its smallest class and then to its best connected one, which
+    joins large groups of near copies at the cost of two comparisons a member.
+    Only classes that a bucket still holds apart are then compared, where they
+    share a shingle rare enough.
     """
     ship_package(docs.sparkSession)
     sets = materialize(_read_sets(docs, words), "shingle-sets")
@@ -148,9 +149,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     leaders = shared.groupBy("key").agg(F.min("node").alias("b"))
     stars = shared.join(leaders, "key").where("node <> b").select(F.col("node").alias("a"), "b").distinct()
     links = materialize(_confirmed(stars, classes, sets, percent), "star-links")
-    apart = _pairs_apart(shared, connected_components(links), sets, percent)
-    more = materialize(_confirmed(apart, classes, sets, percent), "other-links")
-    groups = connected_components(links.union(more))
+    apart = materialize(_buckets_apart(shared, connected_components(links)), "buckets-apart")
+    more = materialize(_confirmed(_central_stars(apart), classes, sets, percent), "central-links")
+    apart = _buckets_apart(apart.select("key", "node"), connected_components(links.union(more)))
+    last = materialize(_confirmed(_pairs_apart(apart, sets, percent), classes, sets, percent), "other-links")
+    groups = connected_components(links.union(more).union(last))
 
     rows = (sets.select("row", "doc_id", "n_shingles", "digest")
             .join(classes.select("digest", "node"), "digest", "left")
@@ -162,7 +165,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _pairs_apart(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _buckets_apart(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, node, component) for the buckets that hold several components."""
+    marked = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    several = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return marked.join(several.select("key"), "key")
+
+
+def _central_stars(apart: DataFrame) -> DataFrame:
+    """Distinct pairs of each bucket's nodes with its best connected node, where
+    their components differ.  A group of near copies mostly has a member that
+    resembles all others, but the first leader need not be that one."""
+    sizes = apart.groupBy("key").agg(F.count("node").alias("n"))
+    degrees = apart.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("degree"))
+    leaders = apart.join(degrees, "node").groupBy("key").agg(F.max(F.struct("degree", "node", "component")).alias("leader"))
+    pairs = apart.join(leaders, "key").where("component <> leader.component")
+    return pairs.select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
+
+
+def _pairs_apart(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs of nodes from buckets that hold several components whose
     sets may still be similar enough, though their components differ.
 
@@ -170,9 +191,7 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     sets share starts at their first common shingle, so it must have enough
     shingles after it in both.  In a group of copies with many edits each, the
     rare shingles differ, and most of its pairs are never made."""
-    marked = shared.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    several = marked.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    nodes = marked.join(several, "key").select("node", "component").distinct()
+    nodes = apart.select("node", "component").distinct()
     members = materialize(_members(nodes.join(sets.select(F.col("row").alias("node"), "members"), "node")), "members")
 
     counts = members.groupBy("key").agg(F.count("node").alias("n")).where("n > 1")
