@@ -16,41 +16,51 @@ from mattrix.llm import decontamination, language_id, minhash_dedup, packing, qu
 from mattrix.session import materialize, table
 
 
+def _beside(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of ``docs`` with the whole row as ``document``, so that no
+    column that an operator adds replaces one of the documents' own."""
+    return docs.select(*columns, F.struct(*docs.columns).alias("document"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in a language that the corpus itself labels; texts without a
-    letter or far from every language go."""
-    profiles = language_id.fit_languages(docs)
-    return language_id.identify_languages(docs, profiles).where("accepted").select(*docs.columns)
+    letter or far from every language go.  Without labels or documents, none
+    stay."""
+    found = language_id.identify_languages(_beside(docs, "doc_id", "text"), language_id.fit_languages(docs))
+    return found.where("accepted").select("document.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit_quality(docs, table(spark, base_dir, "labels"), metadata=["n_chars"])
-    return quality.score_quality(docs, model, metadata=["n_chars"]).where("predicted = 1").select(*docs.columns)
+    found = quality.score_quality(_beside(docs, "doc_id", "text", "n_chars"), model, metadata=["n_chars"])
+    return found.where("predicted = 1").select("document.*")
 
 
-def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a written ``row_id``: a doc_id may be null or repeated, so
-    a decision on one row is joined back by the row's own id."""
-    return materialize(docs.withColumn("row_id", F.monotonically_increasing_id()), "corpus-rows")
+def _rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` made from id and text: a doc_id may be null or
+    repeated, and rows that agree in both deserve the same decision.  Nothing
+    is written for it, and a retried task finds the same ids."""
+    return _beside(docs, "text").withColumn("row_id", F.xxhash64("document.doc_id", "text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near-duplicates; repeated rows count as
     one document."""
-    rows = _with_row_ids(docs)
+    rows = _rows(docs)
     found = minhash_dedup.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"))
     kept = found.where("kept").select(F.col("doc_id").alias("row_id"))
-    return rows.join(kept, "row_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    # Both steps use the join's one shuffle of the documents.
+    return rows.select("row_id", "document").join(kept, "row_id", "left_semi").dropDuplicates(["row_id"]).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = _with_row_ids(docs)
+    rows = _rows(docs)
     found = decontamination.find_contamination(rows.select(F.col("row_id").alias("doc_id"), "text"),
                                                table(spark, base_dir, "benchmark"))
     found = found.select(F.col("doc_id").alias("row_id")).distinct()
-    return rows.join(found, "row_id", "left_anti").select(*docs.columns)
+    return rows.select("row_id", "document").join(found, "row_id", "left_anti").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
