@@ -33,12 +33,14 @@ MATERIAL_FAMILIES = [
         (["foam", "mút", "mousse"], "Foam"),
     ]),
     ("Bông ép", [
-        (["bông ép", "đệm bông", "nệm bông"], "Bông ép"),
+        (["bông ép", "đệm bông", "nệm bông", "cao su bông"], "Bông ép"),
     ]),
     ("Lò xo", [
         (["lò xo độc lập", "lò xo túi độc lập"], "Lò xo túi độc lập"),
         (["lò xo túi cuộn"], "Lò xo túi cuộn"),
         (["lò xo liên kết", "lò xo túi liên kết"], "Lò xo túi liên kết"),
+        (["normablock"], "Lò xo normablock"),
+        (["norm active"], "Lò xo túi độc lập"),
         (["lò xo"], "Lò xo"),
     ]),
 ]
@@ -103,8 +105,8 @@ INFERRED_FIRMNESS_RULES = [
 
 # Origin countries from free text, first rule wins; anything else is domestic.
 ORIGIN_RULES = [
-    (["mỹ", "hoa kỳ"], "Mỹ"),
-    (["hàn quốc"], "Hàn Quốc"),
+    (["mỹ", "hoa kỳ", "king koil"], "Mỹ"),
+    (["hàn quốc", "artemis", "everon"], "Hàn Quốc"),
     (["anh"], "Anh Quốc"),
     (["nhật"], "Nhật Bản"),
     (["thái"], "Thái Lan"),

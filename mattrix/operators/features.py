@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mattrix.functions import rules
-from mattrix.functions.text import is_blank
 from mattrix.operators import catalog as cat
 
 # Tokens: maximal runs of two or more word characters (letters, digits, _).
@@ -94,10 +93,9 @@ def doc_maps(weights: DataFrame, offset: int) -> DataFrame:
 
 
 def prepare_rows(catalog: DataFrame) -> DataFrame:
-    """Blank descriptions as null, default fill, then drop rows missing a
-    field needed for features."""
-    rows = catalog.withColumn("description", F.when(~is_blank("description"), F.col("description")))
-    return cat.drop_incomplete(cat.fill_defaults(rows))
+    """Default fill, then drop rows missing a field needed for features; an
+    empty description is missing, one of white space is not."""
+    return cat.drop_incomplete(cat.fill_defaults(catalog))
 
 
 def warranty_median(rows: DataFrame) -> float | None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mattrix.functions import fields, rules
 from mattrix.functions.text import collapse_ws, title_case
+from mattrix.operators.features import prepare_rows
 
 
 def one(spark, values, expr, dtype="string"):
@@ -126,3 +127,19 @@ def test_strip_and_blank_match_python(spark):
         strip_ws("s").alias("t"), is_blank("s").alias("b")).collect()
     assert [r["t"] for r in rows] == [None if v is None else v.strip() for v in vals]
     assert [r["b"] for r in rows] == [v is None or v.strip() == "" for v in vals]
+
+
+def test_materials_and_origins_of_single_shops(spark):
+    texts = ["nệm normablock", "norm active", "cao su bông", "bông ép"]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    assert [tuple(r) for r in df.select(*rules.detect_material(F.col("x"))).collect()] == [
+        ("Lò xo normablock", "Lò xo"), ("Lò xo túi độc lập", "Lò xo"),
+        ("Nệm Hybrid (Bông ép + Cao su)", "Hybrid"), ("Bông ép", "Bông ép")]
+    assert one(spark, ["King Koil", "Artemis", " EVERON "], rules.standardize_origin) == ["Mỹ", "Hàn Quốc", "Hàn Quốc"]
+
+
+def test_only_an_empty_description_is_missing(spark):
+    rows = [(k, d, "b", 1.0, 1.0, 1.0, 1, "o", None, None, None, None) for k, d in enumerate(["", "  ", None, "x"])]
+    df = spark.createDataFrame(rows, "id int, description string, brand string, width double, length double, thickness double, "
+                                     "price int, origin string, firmness string, rating double, reviews int, product_sold_number int")
+    assert [r.id for r in prepare_rows(df).collect()] == [1, 3]
