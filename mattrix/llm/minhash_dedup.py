@@ -71,13 +71,15 @@ def _read_sets(docs: DataFrame, words: int) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch["text"]]
-            yield pd.DataFrame({
-                "row": np.arange(row, row + len(batch)), "doc_id": batch["doc_id"].astype("Int64"),
-                "n_shingles": [len(s) for s in sets], "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
-                "signature": [signature(s).tobytes() if len(s) else None for s in sets],
-                "members": [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]})
-            row += len(batch)
+            # A part at a time, so that a task holds few sets at once.
+            for part in (batch.iloc[at:at + 500] for at in range(0, len(batch), 500)):
+                sets = [shingle_set(t, words) for t in part["text"]]
+                yield pd.DataFrame({
+                    "row": np.arange(row, row + len(part)), "doc_id": part["doc_id"].astype("Int64"),
+                    "n_shingles": [len(s) for s in sets], "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
+                    "signature": [signature(s).tobytes() if len(s) else None for s in sets],
+                    "members": [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]})
+                row += len(part)
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
         read, "row bigint, doc_id bigint, n_shingles bigint, digest binary, signature binary, members binary")
