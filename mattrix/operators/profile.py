@@ -5,20 +5,21 @@ correlation and categorical association.
 Results are long tables (one row per column, pair or bin).  Wide inputs are
 unpivoted into ``(column_name, value)`` so that one grouped aggregation with
 map-side partial aggregation serves every column.  Exact quantiles never
-gather a column into one task: values are range-sorted and numbered with
-``dense_position`` and only the rows at the needed ranks are kept.
+sort a column or gather it into one task: counts by range of values lead to
+the values at the needed ranks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mattrix.operators.catalog import dense_position
+from mattrix.session import materialize
 from mattrix.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
 
@@ -110,31 +111,62 @@ def group_counts(df: DataFrame, by: Sequence[str] = ("category", "brand"), col:
             .agg(F.count(col).alias("n")))
 
 
+#: Parts into which one pass of a selection divides a range of values.
+RANGE_PARTS = 4096
+
+
 def exact_quantiles(long: DataFrame, probs: Sequence[float], group: Sequence[str] = ("column_name",)) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics
-    (position p·(n−1)) per group of ``(group..., value)`` rows.
-
-    Values are range-sorted and numbered without gathering a group (or a
-    repeated value) in one task; only rows at the needed ranks are joined to
-    the small table of target ranks."""
+    (position p·(n−1)) per group of ``(group..., value)`` rows."""
     group = list(group)
     counts = long.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    targets = counts.select(*group, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+    targets = counts.select(*group, F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"), "_n")
     targets = targets.withColumn("_h", F.col("p") * (F.col("_n") - 1)).withColumns({
         "_lo": F.floor("_h").cast("bigint"), "_hi": F.ceil("_h").cast("bigint")})
-    # Row ids break ties, so a value repeated in a third of all rows still
-    # spreads over many range partitions.
-    keyed = long.select(*group, "value", F.monotonically_increasing_id().alias("_tie"))
-    ranked = dense_position(keyed, group, ["value", "_tie"], name="_pos").drop("_tie")
-    need = targets.select(*group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_pos")).distinct()
-    at = ranked.join(F.broadcast(need), [*group, "_pos"], "left_semi")
-    lo = at.withColumnRenamed("_pos", "_lo").withColumnRenamed("value", "_vlo")
-    hi = at.withColumnRenamed("_pos", "_hi").withColumnRenamed("value", "_vhi")
+    need = targets.select(*group, F.explode(F.array("_lo", "_hi")).alias("rank")).distinct()
+    at = select_ranks(long, need, group)
+    lo = at.withColumnRenamed("rank", "_lo").withColumnRenamed("value", "_vlo")
+    hi = at.withColumnRenamed("rank", "_hi").withColumnRenamed("value", "_vhi")
     out = targets.join(lo, [*group, "_lo"]).join(hi, [*group, "_hi"])
     val = F.col("_vlo") + (F.col("_h") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
     return out.select(*group, "p", val.alias("q"))
 
 
+def select_ranks(long: DataFrame, ranks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """``(group..., rank, value)``: the value at each 0-based ``rank`` of its
+    group's sorted values, without sorting them.
+
+    Each pass counts the values in equal parts of the ranges that are still in
+    question and goes on with the part that holds the rank, from its smallest to
+    its greatest value.  A few passes leave a single value.  Only counts are
+    shuffled, so a value that fills a third of the rows costs no more than any
+    other.  NaN counts as infinite."""
+    group = list(group)
+    values = long.select(*group, F.nanvl("value", F.lit(math.inf)).alias("value"))
+    ends = values.groupBy(*group).agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    open_ = materialize(ranks.join(ends, group).withColumn("before", F.lit(0).cast("bigint")), "rank-ranges")
+    done = []
+    while True:
+        done.append(open_.where("low = high").select(*group, "rank", F.col("low").alias("value")))
+        open_ = open_.where("low < high")
+        if open_.isEmpty():
+            return reduce(DataFrame.union, done)
+        spans = open_.select(*group, "low", "high").distinct()
+        # Halves, since the difference of two huge values may have no number.
+        share = F.expr("(value / 2 - low / 2) / (high / 2 - low / 2)")
+        part = F.when(F.col("value") == F.col("high"), RANGE_PARTS - 1).otherwise(
+            F.least(F.floor(share * RANGE_PARTS), F.lit(RANGE_PARTS - 2)))
+        cells = (values.join(spans, group).where("value between low and high")
+                 .groupBy(*group, "low", "high", part.alias("part"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("least"), F.max("value").alias("most")))
+        up_to = F.sum("n").over(Window.partitionBy(*group, "low", "high").orderBy("part"))
+        cells = cells.withColumn("below", up_to - F.col("n"))
+        open_ = materialize(
+            open_.join(cells, [*group, "low", "high"]).where("rank - before >= below and rank - before < below + n")
+            .select(*group, "rank", F.col("least").alias("low"), F.col("most").alias("high"), (F.col("before") + F.col("below")).alias("before")),
+            "rank-ranges")
+
+
 def _pivot_quantiles(q: DataFrame, group: Sequence[str], names: dict[float, str]) -> DataFrame:
     return q.groupBy(*group).agg(*[
         F.max(F.when(F.col("p") == F.lit(p), F.col("q"))).alias(n) for p, n in names.items()])

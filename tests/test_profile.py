@@ -38,6 +38,37 @@ def test_quantiles_match_numpy(spark):
         assert got == pytest.approx(float(np.quantile(vals, p)), abs=1e-12)
 
 
+def test_ranks_of_odd_values_equal_sorting(spark):
+    rng = np.random.default_rng(4)
+    inf = float("inf")
+    groups = {"repeated": [7.0] * 300 + list(range(200)), "single": [3.5], "far": [-1.7e308, 1.7e308, 0.0, -0.0, 5e-324, inf, -inf, 1.0],
+              "close": [1 + k * 2.3e-16 for k in range(50)], "any": list(rng.normal(size=400) * 10.0 ** rng.integers(-9, 9, 400))}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    long = spark.createDataFrame(rows, "g string, value double").repartition(5)
+    ranks = spark.createDataFrame([(g, k) for g, values in groups.items() for k in range(0, len(values), 1 + len(values) // 40)], "g string, rank bigint")
+    got = [(r.g, r["rank"], r.value) for r in prof.select_ranks(long, ranks, ["g"]).collect()]
+    assert len(got) == ranks.count() and all(value == sorted(groups[g])[rank] for g, rank, value in got)
+    assert "Sort" not in prof.select_ranks(long, ranks, ["g"])._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_grouped_boxes_and_word_counts_equal_numpy(spark):
+    rng = np.random.default_rng(6)
+    prices = rng.integers(1, 40, 300).tolist()
+    kinds = rng.choice(["a", "b", "c"], 300).tolist()
+    texts = [" ".join(["w"] * int(n)) for n in rng.integers(0, 30, 300)]
+    df = spark.createDataFrame(list(zip(prices, kinds, texts, strict=True)), "price bigint, category string, description string")
+    boxes = {r.group_value: r for r in prof.grouped_box_stats(df, by=["category"], top_by="category", top_n=2).where("grouping = 'category'").collect()}
+    for kind in "abc":
+        own = np.array([p for p, k in zip(prices, kinds, strict=True) if k == kind])
+        r = boxes[kind]
+        assert (r.q1, r.median, r.q3) == tuple(np.quantile(own, [0.25, 0.5, 0.75]))
+    summary, bins = prof.text_length_profile(df, bins=5)
+    counts = np.array([len(t.split()) for t in texts])
+    r = summary.first()
+    assert (r.n, r.q1, r.median, r.q3, r.max) == (300, *np.quantile(counts, [0.25, 0.5, 0.75]), counts.max())
+    assert [b.n for b in bins.orderBy("bin").collect()] == np.histogram(counts, 5)[0].tolist()
+
+
 def test_histogram_counts_and_edges(spark):
     df = frame(spark, {"a": [0.0, 1.0, 2.0, 3.0, 30.0, None], "c": [5.0] * 6})
     h = prof.histogram(df, ["a", "c"], bins=30).orderBy("column_name", "bin").collect()
