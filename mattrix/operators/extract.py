@@ -483,3 +483,16 @@ def frontier(pages: DataFrame, parsed_listings: DataFrame) -> DataFrame:
             .filter(F.col("url").isNotNull() & (F.col("url") != F.col("_own"))).select("shop", "url").distinct())
     stored = pages.select(F.trim("url").alias("url")).distinct()
     return succ.join(stored, "url", "left_anti").select("shop", "url")
+
+
+def pending_products(tiles: DataFrame, pages: DataFrame) -> DataFrame:
+    """(shop, link, attempts, last_status): product links on listing tiles
+    without a successful fetch among the stored pages.  The stored pages are
+    the queue's whole state: a fetch that is stored counts as an attempt, a
+    successful one takes the link off, and asking twice adds nothing."""
+    ok = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    tried = pages.select("url", "http_status", ok.alias("ok"), F.struct("fetched_at", "page_id").alias("at")).groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max_by("http_status", "at").alias("last_status"), F.bool_or("ok").alias("done"))
+    links = tiles.select("shop", F.trim("link").alias("link")).where("link <> ''").distinct()
+    return links.join(tried, F.col("link") == F.col("url"), "left").where("done is null or not done").select(
+        "shop", "link", F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"), "last_status")

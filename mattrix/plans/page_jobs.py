@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from mattrix.functions import fields, rules
 from mattrix.functions.text import first_match, strip_ws
 from mattrix.operators import enrich, extract
-from mattrix.session import materialize, new_output_dir, table, work_dir
+from mattrix.session import materialize, table, work_dir
+from mattrix.streaming.serving import read_sink
 
 
 def _pages(spark: SparkSession, base: str) -> DataFrame:
@@ -95,14 +96,21 @@ def crawl_frontier(spark: SparkSession, base: str) -> DataFrame:
     """Listing pages linked from stored pages but not stored yet, appended to
     a queue table that a restarted crawl reads."""
     out = extract.frontier(_pages(spark, base), _parsed(spark, base, "listing"))
+    result = materialize(out, "frontier")
     queue = os.path.join(work_dir(spark), "mattrix", "crawl_queue")
-    run = new_output_dir(spark, "frontier")
-    out.write.parquet(run)
-    result = spark.read.parquet(run)
-    result.withColumn("queued_from", F.lit(os.path.abspath(base))).write.mode("append").parquet(queue)
+    new = result.withColumn("queued_from", F.lit(os.path.abspath(base)))
+    queued = read_sink(spark, queue, "shop string, url string, queued_from string")
+    new.join(queued, ["shop", "url", "queued_from"], "left_anti").write.mode("append").parquet(queue)
     return result
 
 
+def pending_product_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Product pages that a stopped crawl still has to fetch."""
+    pages = table(spark, base, "category_pages")
+    tiles = extract.cards(extract.parse_pages(extract.usable(pages, "listing")))
+    return extract.pending_products(tiles, pages)
+
+
 # Spec labels routed to fields: (field, label keywords), first rule wins,
 # matched on the lower-cased label.
 SPEC_LABELS = [
