@@ -107,36 +107,29 @@ def match_brand_origin(df: DataFrame, registry: DataFrame, col: str = "brand", s
             .drop("_hit"))
 
 
-# Brand warranty policies of one shop, in match order: (brand, name keyword,
-# warranty text); an empty keyword matches every name of that brand.
-SHOP_WARRANTY_POLICY = [
-    ("liên á", "cao su em bé", "Không bảo hành"),
-    ("liên á", "ladome", "12 năm"),
-    ("liên á", "", "10 năm"),
-    ("kim cương", "cao su", "10-12 năm"),
-    ("kim cương", "", "5-10 năm"),
-]
-
-
-def resolve_warranty(df: DataFrame, policy: Sequence[tuple[str, str, str]] = (),
-                     spec: Column | None = None, text: str = "description", brand: str = "brand",
-                     name: str = "product_name") -> DataFrame:
+def resolve_warranty(df: DataFrame, policies: DataFrame | None = None, spec: Column | None = None,
+                     text: str = "description", brand: str = "brand", name: str = "product_name",
+                     shop: str = "shop") -> DataFrame:
     """Warranty text and its source: the specification value when set
-    ('spec'), else a warranty mention in the text ('mention'), else the
-    first policy row whose brand matches and whose keyword is empty or in
-    the name ('policy'), else null."""
+    ('spec'), else a warranty mention in the text ('mention'), else the shop's
+    first policy by priority for the brand whose keyword is empty or in the name
+    ('policy'), else null.
+
+    ``policies`` has columns shop, brand (lower case), name_keyword, warranty
+    and priority; a brand has few of them."""
     spec = spec if spec is not None else F.col("specifications.warranty")
-    key = F.lower(strip_ws(F.col(brand)))
-    low_name = F.lower(F.col(name))
-    pol = None
-    for b, kw, w in policy:
-        cond = (key == F.lit(b)) & ((F.lit(kw) == "") | (F.instr(low_name, F.lit(kw)) > 0))
-        pol = F.when(cond, F.lit(w)) if pol is None else pol.when(cond, F.lit(w))
-    pol = pol if pol is not None else F.lit(None).cast("string")
+    policy = F.lit(None).cast("string")
+    if policies is not None:
+        rules = policies.groupBy(F.col("shop").alias("_pshop"), F.col("brand").alias("_pbrand")).agg(
+            F.sort_array(F.collect_list(F.struct("priority", "name_keyword", "warranty"))).alias("_policies"))
+        df = df.withColumn("_pkey", nfc(F.lower(strip_ws(F.col(brand)))))
+        df = df.join(rules, (F.col(shop) == F.col("_pshop")) & (F.col("_pkey") == F.col("_pbrand")), "left").drop("_pkey", "_pshop", "_pbrand")
+        fits = F.filter("_policies", lambda p: F.contains(F.lower(F.col(name)), F.coalesce(p["name_keyword"], F.lit(""))))
+        policy = F.get(fits, 0)["warranty"]
     mention = fields.warranty_mention(F.col(text))
     spec_ok = ~is_blank(spec)
     return df.withColumns({
-        "warranty": F.when(spec_ok, spec).when(mention.isNotNull(), mention).otherwise(pol),
+        "warranty": F.when(spec_ok, spec).when(mention.isNotNull(), mention).otherwise(policy),
         "warranty_source": F.when(spec_ok, F.lit("spec")).when(mention.isNotNull(), F.lit("mention"))
-        .when(pol.isNotNull(), F.lit("policy")),
-    })
+        .when(policy.isNotNull(), F.lit("policy")),
+    }).drop("_policies")

@@ -320,8 +320,11 @@ def _options(root: Node, shop: str) -> list[dict]:
                 li.attrs.get("data-size"), li.attrs.get("data-thick"))
     elif shop == "khoemdem":
         for d in find_all(root, el("div", "ux-swatch")):
-            if "disabled" not in d.attrs and "disabled" not in d.classes():
-                add("size", d.attrs.get("data-value"), text(d))
+            if "disabled" in d.attrs or "disabled" in d.classes() or d.attrs.get("aria-disabled") == "true":
+                continue
+            axis = d.parent.attrs.get("data-attribute_name") if d.parent is not None else None
+            value = d.attrs.get("data-value")
+            add("thickness" if axis == "attribute_pa_do-day" else "size", value, value or text(d))
     elif shop == "demngon":
         sel = find(root, el("select", "single-option-selector"))
         for o in find_all(sel, el("option")) if sel is not None else []:
@@ -351,6 +354,8 @@ def parse_page(shop: str, url: str, kind: str, html: str | None) -> dict:
     root = parse_html(html)
     out = {"title": text(find(root, el("h1")))}
     if kind == "listing":
+        # The category that the listing shows, if it is one of a category.
+        out["title"] = text(find(root, el("h1", "shelf")))
         out["cards"] = _cards(root, shop, url)
         out["next_url"] = _next_url(root, shop, url)
         return out
@@ -424,10 +429,10 @@ def usable(pages: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def cards(parsed: DataFrame) -> DataFrame:
-    """One row per tile: page_id, card_pos, shop, name, link, image and raw
-    metric texts."""
-    return parsed.select("page_id", "shop", "url", "fetched_at", F.explode("cards").alias("c")).select(
-        "page_id", F.col("c.card_pos").alias("card_pos"), "shop", "url", "fetched_at", "c.product_name", "c.link",
+    """One row per tile: page_id, card_pos, shop, name, link, image, raw
+    metric texts and the listing's category (``shelf``)."""
+    return parsed.select("page_id", "shop", "url", "fetched_at", "title", F.explode("cards").alias("c")).select(
+        "page_id", F.col("c.card_pos").alias("card_pos"), "shop", "url", "fetched_at", F.col("title").alias("shelf"), "c.product_name", "c.link",
         "c.image_url", "c.sold_text", "c.rating_text", "c.review_text")
 
 

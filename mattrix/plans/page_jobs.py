@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mattrix.functions import fields, rules
 from mattrix.functions.text import first_match, strip_ws
+from mattrix.operators import catalog as cat
 from mattrix.operators import enrich, extract
 from mattrix.session import materialize, table, work_dir
 from mattrix.streaming.serving import read_sink
@@ -240,12 +241,12 @@ def details_of(parsed: DataFrame) -> DataFrame:
 
 def attach_details_of(tiles: DataFrame, details: DataFrame) -> DataFrame:
     """Each tile with its detail page fields by link (left join: a failed
-    detail page keeps the tile with no variations).  In khoemdem the
-    material falls back to the category."""
+    detail page keeps the tile with no variations).  In khoemdem the category
+    falls back to that of the listing, and the material to the category."""
     joined = tiles.join(details, F.trim(tiles["link"]) == F.trim(details["detail_url"]), "left")
-    return joined.withColumns({
-        "material_spec": F.when(F.col("shop") == "khoemdem", F.coalesce("material", "category")),
-    })
+    khoemdem = F.col("shop") == "khoemdem"
+    joined = joined.withColumn("category", F.when(khoemdem, F.coalesce("category", "shelf")).otherwise(F.col("category")))
+    return joined.withColumn("material_spec", F.when(khoemdem, F.coalesce("material", "category")))
 
 
 def attach_details(spark: SparkSession, base: str) -> DataFrame:
@@ -255,15 +256,16 @@ def attach_details(spark: SparkSession, base: str) -> DataFrame:
                       "description", "origin", "warranty", "firmness", "material_spec", "variations")
 
 
-def build_product_feed_of(tiles: DataFrame, details: DataFrame, registry: DataFrame | None = None) -> DataFrame:
+def build_product_feed_of(tiles: DataFrame, details: DataFrame, registry: DataFrame, policies: DataFrame) -> DataFrame:
     """Nested product records, one per kept tile, as a crawl would save them."""
     t = attach_details_of(tiles, details)
+    shop = F.col("shop")
     text = F.lower(F.concat_ws(" ", "product_name", "description", "layer_composition"))
     material, category = rules.detect_material(text)
     t = t.withColumns({
         "record_id": (F.col("page_id") * 10_000 + F.col("card_pos")).cast("bigint"),
         "crawled_at": F.coalesce("detail_fetched_at", "fetched_at"),
-        "brand": F.col("brand_text"),
+        "brand": F.when(shop == "khoemdem", F.col("brand")).otherwise(F.col("brand_text")),
         "product_sold_number": F.when(F.col("shop") == "demngon", F.col("detail_sold")).otherwise(F.col("sold_text")),
         "rating": fields.rating_value("rating_text", "shop"),
         "reviews": fields.review_count("review_text", "shop"),
@@ -273,16 +275,21 @@ def build_product_feed_of(tiles: DataFrame, details: DataFrame, registry: DataFr
         "category": F.when(F.col("shop") == "khoemdem", F.col("category")).when(F.col("shop") == "nemxanh",
                                                                               F.lit(None)).otherwise(category),
     })
-    if registry is not None:
-        t = enrich.detect_brands(t, registry)
-        t = enrich.lookup_origin(t.withColumnRenamed("origin", "spec_origin"), registry, out="dict_origin")
-        t = t.withColumn("origin", F.when(F.col("shop") == "demngon", F.col("dict_origin"))
-                         .otherwise(F.col("spec_origin")))
+    t = enrich.detect_brands(t, registry)
+    # nemxanh states an origin; the other shops' follows from the brand, which
+    # khoemdem writes with words around it.
+    t = enrich.lookup_origin(t.withColumnRenamed("origin", "spec_origin"), registry, out="brand_origin")
+    t = enrich.match_brand_origin(t.withColumn("found_brand", F.col("brand")), registry, col="found_brand", out="found_origin")
+    t = t.withColumns({
+        "brand": F.when(shop == "khoemdem", F.col("found_brand")).otherwise(F.col("brand")),
+        "origin": F.when(shop == "nemxanh", F.col("spec_origin")).when(shop == "khoemdem", F.col("found_origin"))
+        .otherwise(F.col("brand_origin")),
+        "spec_warranty": F.col("warranty"),
+    })
+    t = enrich.resolve_warranty(t, policies, spec=F.col("spec_warranty"))
     t = t.withColumns({
-        "warranty": F.when(F.col("shop") == "demngon",
-                           F.coalesce(F.col("warranty"), fields.warranty_mention("description")))
-        .otherwise(F.col("warranty")),
-        "firmness": F.when(F.col("shop") == "demngon", rules.infer_firmness(F.col("material_type"), F.col("category")))
+        "warranty": F.when(shop.isin("giuongviet", "demngon"), F.col("warranty")).otherwise(F.col("spec_warranty")),
+        "firmness": F.when(shop == "demngon", rules.infer_firmness(F.col("material_type"), F.col("category")))
         .otherwise(F.col("firmness")),
     })
     specs = F.when(F.col("detail_page_id").isNotNull(), F.struct(
@@ -292,11 +299,34 @@ def build_product_feed_of(tiles: DataFrame, details: DataFrame, registry: DataFr
                     specs.alias("specifications"), "variations")
 
 
+def product_feed(pages: DataFrame, registry: DataFrame, policies: DataFrame) -> DataFrame:
+    """Nested product records from stored pages; each page is parsed once."""
+    tiles = extract.cards(materialize(extract.parse_pages(extract.usable(pages, "listing")), "parsed_listing"))
+    details = materialize(extract.parse_pages(extract.usable(extract.latest_pages(pages), "detail")), "parsed_detail")
+    return build_product_feed_of(extract.dedup_links(tiles), details_of(details), registry, policies)
+
+
 def build_product_feed(spark: SparkSession, base: str) -> DataFrame:
     """Stored listing and detail pages to one nested record per listed product."""
-    tiles = extract.dedup_links(_tiles(spark, base, once=True))
-    details = details_of(_parsed_once(spark, base, "detail", latest=True))
-    return build_product_feed_of(tiles, details, table(spark, base, "brand_registry"))
+    return product_feed(_pages(spark, base), table(spark, base, "brand_registry"), table(spark, base, "warranty_policies"))
+
+
+def catalog_from_pages(spark: SparkSession, base: str) -> DataFrame:
+    """A whole refresh: stored category pages to the nested feed and on to the
+    clean catalog, both written.  A product that is listed several times comes
+    from its first tile."""
+    registry = table(spark, base, "brand_registry")
+    feed = product_feed(table(spark, base, "category_pages"), registry, table(spark, base, "warranty_policies"))
+    feed = feed.withColumn("link", F.trim("link")).join(
+        table(spark, base, "category_pages").select(F.col("page_id").alias("listed_on"), F.col("fetched_at").alias("listed_at")),
+        F.expr("record_id div 10000 = listed_on"))
+    first = feed.groupBy("shop", "link").agg(F.min_by("record_id", F.struct("listed_at", "record_id")).alias("record_id"))
+    feed = materialize(feed.join(first.select("record_id"), "record_id", "left_semi").drop("listed_on", "listed_at"), "product_feed")
+    shops = F.create_map(*[F.lit(x) for shop, rank in cat.SHOP_RANK.items() for x in (rank, shop)])
+    catalog = materialize(cat.clean_catalog(feed, registry), "catalog")
+    return catalog.select(shops[F.col("source_rank")].alias("shop"), "link", "variant_pos", "source_rank", "product_name", "brand",
+                          "material_type", "category", "description", "image_url", "rating", "reviews", "product_sold_number", "origin",
+                          "warranty", "firmness", "width", "length", "thickness", "price")
 
 
 # DuckDB SQL stating what the jobs above return; the tests compare each job with it.

@@ -66,3 +66,44 @@ def test_odd_markup():
     assert extract.text(root).endswith("deep")
     page = '<p><del><span class="amount">900</span></del> <ins><span class="amount">800</span></ins></p>'
     assert extract.parse_page("khoemdem", "https://shop.example/a", "detail", page)["price_text"] == "800"
+
+
+def khoemdem_detail(brand_row, rows=""):
+    # An invented page: two axes of swatches, one swatch of each disabled.
+    return (f'<h1>Nệm A</h1><div id="tab-description"><p>êm</p></div><table>{brand_row}{rows}<tr><td>Bảo hành</td><td>5 năm</td></tr></table>'
+            '<div data-attribute_name="attribute_pa_kich-thuoc"><div class="ux-swatch" data-value="160x200" aria-disabled="false">160 x 200</div>'
+            '<div class="ux-swatch" data-value="180x200" aria-disabled="true">180x200</div></div>'
+            '<div data-attribute_name="attribute_pa_do-day"><div class="ux-swatch" data-value="10cm" aria-disabled="false">10 cm</div>'
+            '<div class="ux-swatch" data-value="15cm" aria-disabled="false">15 cm</div>'
+            '<div class="ux-swatch" data-value="20cm" aria-disabled="true">20 cm</div></div>'
+            '<div class="price"><span class="amount">22,500,000&nbsp;₫</span></div>')
+
+
+def test_records_follow_each_shops_rules(spark):
+    t = dt.datetime(2026, 1, 1)
+    khoemdem = ''.join(f'<div class="col-inner"><a class="woocommerce-LoopProduct-link" href="https://k.example/{n}">Nệm {n}</a></div>' for n in (1, 2))
+    demngon = ''.join(f'<div class="product-item-main"><h3 class="product-name"><a href="https://d.example/{n}">{name}</a></h3></div>'
+                      for n, name in ((1, "Nệm cao su Hoa Sen"), (2, "Nệm Hoa Sen"), (3, "Nệm Lá")))
+    demngon_detail = '<h1>x</h1><div id="tab-1"><div class="rte"><p>{}</p></div></div>'
+    rows = [
+        ("khoemdem", "https://k.example/list", "listing", f'<h1 class="shelf">Foam</h1>{khoemdem}'),
+        ("khoemdem", "https://k.example/1", "detail", khoemdem_detail("<tr><td>Thương hiệu</td><td>Nệm HOA SEN</td></tr>")),
+        ("khoemdem", "https://k.example/2", "detail", khoemdem_detail("", "<tr><td>Loại sản phẩm</td><td>Lò xo</td></tr>")),
+        ("demngon", "https://d.example/list", "listing", demngon),
+        ("demngon", "https://d.example/1", "detail", demngon_detail.format("êm")),
+        ("demngon", "https://d.example/2", "detail", demngon_detail.format("Bảo hành 3 năm")),
+        ("demngon", "https://d.example/3", "detail", demngon_detail.format("êm")),
+    ]
+    stored = spark.createDataFrame([(k, shop, url, kind, 200, t, html) for k, (shop, url, kind, html) in enumerate(rows)],
+                                   "page_id long, shop string, url string, page_kind string, http_status int, fetched_at timestamp, html string")
+    registry = spark.createDataFrame([(shop, "hoa sen", "Hoa Sen", "Việt Nam", 1) for shop in ("khoemdem", "demngon")],
+                                     "shop string, alias string, brand string, origin string, priority int")
+    policies = spark.createDataFrame([("demngon", "hoa sen", None, "7 năm", 2), ("demngon", "hoa sen", "cao su", "12 năm", 1), ("other", "hoa sen", None, "1 năm", 0)],
+                                     "shop string, brand string, name_keyword string, warranty string, priority int")
+    got = {r.link: r for r in page_jobs.product_feed(stored, registry, policies).collect()}
+    one, two = got["https://k.example/1"], got["https://k.example/2"]
+    assert [(v.size, v.thickness, v.price) for v in one.variations] == [("160x200", "10cm", 22500000), ("160x200", "15cm", 22500000)]
+    assert (one.brand, one.specifications.origin, one.category, one.material_type) == ("Hoa Sen", "Việt Nam", "Foam", "Foam")
+    assert (two.brand, two.specifications.origin, two.category, two.material_type) == ("khác", None, "Lò xo", "Lò xo")
+    assert [got[f"https://d.example/{n}"].specifications.warranty for n in (1, 2, 3)] == ["12 năm", "Bảo hành 3 năm", None]
+    assert got["https://d.example/1"].specifications.origin == "Việt Nam"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mattrix.operators import behaviour, extract, facets, offers
-from mattrix.plans import market_jobs, recommend_jobs, stream_jobs
+from mattrix.plans import market_jobs, page_jobs, recommend_jobs, stream_jobs
 from mattrix.plans.feature_jobs import feature_store
 from mattrix.streaming import trending
 
@@ -141,3 +141,16 @@ def test_pending_products_know_their_attempts(spark):
     stored = spark.createDataFrame(pages, "page_id bigint, url string, http_status int, html string, fetched_at timestamp")
     got = sorted(tuple(r) for r in extract.pending_products(tiles, stored).collect())
     assert got == [("a", "/empty", 1, 200), ("a", "/failed", 2, 404), ("a", "/new", 0, None)]
+
+
+def test_a_refetched_page_changes_the_catalog_only_by_what_it_says(spark, sf001, tmp_path):
+    tables = {n: spark.read.parquet(os.path.join(sf001, f"{n}.parquet")) for n in ("category_pages", "brand_registry", "warranty_policies")}
+    pages = tables["category_pages"]
+    later = F.col("fetched_at") + F.expr("interval 300 days")
+    again = pages.where("page_kind = 'detail'").withColumns({"page_id": F.col("page_id") + 10**6, "fetched_at": later})
+    failed = again.withColumns({"http_status": F.lit(503), "html": F.lit(None).cast("string"), "page_id": F.col("page_id") + 10**6})
+    tables["category_pages"] = pages.unionByName(again.where("http_status = 200")).unionByName(failed)
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    once, twice = (sorted(map(repr, page_jobs.catalog_from_pages(spark, base).collect())) for base in (sf001, str(tmp_path)))
+    assert once and once == twice
