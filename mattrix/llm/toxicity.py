@@ -1,12 +1,12 @@
 """Toxicity classifier by weak supervision.
 
 Many cheap voters look at each document of a labelled sample: fixed insult
-lexicons, lexicons mined from the labels of the other half of the sample,
-writing patterns, and the annotators.  A generative model of their votes (one
-Gaussian per class with a shared covariance, fitted by expectation
-maximisation) estimates how accurate each voter is and how voters repeat each
-other.  Its posterior labels train a linear classifier on words and word
-beginnings, which then scores every document alone.
+lexicons, writing patterns, and lexicons mined from the other half of the
+sample.  Given labels only decide which voters are worth asking.  A generative
+model of their votes, fitted by expectation maximisation, then estimates from
+their agreement alone how often each is right and how they repeat each other.  Its posterior labels train
+a linear classifier on words and word beginnings, which scores every document
+alone.
 """
 
 from __future__ import annotations
@@ -41,6 +41,8 @@ PATTERNS = [
 #: Sizes in bytes of the word beginnings used as features beside whole words.
 BEGINNINGS = (4, 5, 6, 7)
 BITS = 20
+#: Lexicons mined for whole words and for each size of beginning.
+MINED = 1
 
 
 def evidence(text: str | None) -> list[np.ndarray]:
@@ -78,11 +80,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", fit_r
         return ToxicityModel(prior_shift(0.5, share), _lexicon_weights())
     truth = rows["label"].to_numpy(dtype=float)
     kinds = [[np.frombuffer(f, dtype=np.int32) for f in kind] for kind in zip(*rows["features"], strict=True)]
-    votes = [truth, *np.stack(rows["patterns"]).astype(float).T]
-    votes += [np.array([np.isin(f, list(lexicon)).any() for f in kinds[0]], dtype=float) for lexicon in _lexicons()]
+    votes = [*np.stack(rows["patterns"]).astype(float).T]
+    insults = np.concatenate(_lexicons())
+    votes.append(np.array([np.isin(f, insults).any() for f in kinds[0]], dtype=float))
     half = np.random.default_rng(seed).permutation(len(rows)) % 2
-    votes += [_mined_votes(kind, truth, half) for kind in kinds]
-    posterior = label_model(np.stack(votes, axis=1), truth)
+    for kind in kinds:
+        votes += _mined_votes(kind, truth, half)
+    posterior = label_model(_useful(np.stack(votes, axis=1), truth)).posterior
 
     features = [np.unique(np.concatenate(f)) for f in zip(*kinds, strict=True)]
     model = _fit_linear(features, posterior)
@@ -105,34 +109,65 @@ def _tally(features: list[np.ndarray], weight: np.ndarray) -> np.ndarray:
     return np.bincount(np.concatenate(features), np.repeat(weight, [len(f) for f in features]), minlength=1 << BITS)
 
 
-def _mined_votes(features: list[np.ndarray], truth: np.ndarray, half: np.ndarray) -> np.ndarray:
-    """Whether a document has a feature that, in the other half of the sample,
-    at least twice marks toxic documents and hardly ever clean ones."""
-    votes = np.zeros(len(truth))
+def _mined_votes(features: list[np.ndarray], truth: np.ndarray, half: np.ndarray) -> list[np.ndarray]:
+    """Votes of ``MINED`` lexicons: whether a document has one of their
+    features.  Each lexicon has a share of the features that, in the other half
+    of the sample, mark more toxic documents than chance would and hardly ever
+    clean ones."""
+    votes = np.zeros((MINED, len(truth)))
     for own in (0, 1):
         others = [f for f, h in zip(features, half, strict=True) if h != own]
         toxic, clean = (_tally(others, w[half != own]) for w in (truth, 1 - truth))
-        lexicon = (toxic >= 2) & (toxic > 20 * clean)
+        many, few = (max(1.0, w[half != own].sum()) for w in (truth, 1 - truth))
+        # Of the features that occur this often, chance would make one toxic every time.
+        seen = np.sort((toxic + clean)[toxic + clean > 0])
+        by_chance = next((n for n in range(2, 60) if (len(seen) - np.searchsorted(seen, n)) * (many / (many + few)) ** n < 1), 60)
+        common = (toxic >= max(by_chance, 0.02 * many)) & (toxic / many > 100 * clean / few)
+        lexicon = np.where(common, np.arange(1 << BITS) % MINED, -1)
         for i in np.flatnonzero(half == own):
-            votes[i] = lexicon[features[i]].any()
-    return votes
+            found = lexicon[features[i]]
+            votes[found[found >= 0], i] = 1
+    return list(votes)
 
 
-def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 10, ridge: float = 0.02) -> np.ndarray:
-    """Posterior probability of class 1 for each row of ``votes``.
+def _useful(votes: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """The voters (columns) that speak up more than once, and for documents
+    that are labelled toxic more often than others."""
+    fired = votes.sum(axis=0)
+    return votes[:, (fired > 1) & (truth @ votes > 1.2 * truth.mean() * fired)]
 
-    The shared covariance holds what voters have in common beyond the class,
-    so correlated voters don't count twice.  ``start`` is a first guess."""
-    posterior = np.clip(start, 0.02, 0.98)
-    for _ in range(rounds):
-        one, zero = (np.average(votes, axis=0, weights=w) for w in (posterior, 1 - posterior))
-        off = votes - np.outer(posterior, one) - np.outer(1 - posterior, zero)
-        spread = off.T @ off / len(votes) + ridge * np.eye(votes.shape[1])
-        direction = np.linalg.solve(spread, one - zero)
-        prior = np.clip(posterior.mean(), 1e-3, 1 - 1e-3)
-        odds = (votes - (one + zero) / 2) @ direction + np.log(prior / (1 - prior))
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    return posterior
+
+@dataclass
+class LabelModel:
+    """Posterior probability that a row of votes is toxic; how often each voter
+    (column) fires on clean rows and on both kinds of toxic ones (``rates``); how
+    voters repeat each other beyond that."""
+    posterior: np.ndarray
+    rates: np.ndarray
+    correlations: np.ndarray
+
+
+def label_model(votes: np.ndarray, rounds: int = 50) -> LabelModel:
+    """Fit the votes (rows of 0 and 1, a column for each voter) without labels.
+
+    Toxic texts are of two kinds, since what gives one away may be absent from
+    another.  Each round estimates the voters' rates and correlations from the
+    posterior, and the posterior from them; a voter that others repeat weighs
+    less.  The first guess is that rows with any vote are toxic, of the first
+    kind if the voter that fires most often did."""
+    loudest = votes[:, votes.sum(axis=0).argmax()] > 0 if votes.size else np.zeros(len(votes), dtype=bool)
+    kinds = np.eye(3)[np.where(loudest, 1, np.where(votes.any(axis=1), 2, 0))] * 0.85 + 0.05
+    rates, correlations = np.zeros((3, votes.shape[1])), np.eye(votes.shape[1])
+    for _ in range(rounds if votes.any() else 0):
+        rates = (kinds.T @ votes + 0.5) / (kinds.sum(axis=0)[:, None] + 1)
+        beyond = votes - kinds @ rates
+        spread = np.sqrt((beyond ** 2).sum(axis=0)) + 1e-9
+        correlations = beyond.T @ beyond / np.outer(spread, spread)
+        weights = np.maximum(correlations, 0).sum(axis=0) ** -0.5
+        odds = votes @ (weights * np.log(rates)).T + (1 - votes) @ (weights * np.log(1 - rates)).T + np.log(kinds.mean(axis=0) + 1e-9)
+        kinds = np.exp(odds - odds.max(axis=1, keepdims=True))
+        kinds /= kinds.sum(axis=1, keepdims=True)
+    return LabelModel(1 - kinds[:, 0], rates, correlations)
 
 
 def _fit_linear(features: list[np.ndarray], posterior: np.ndarray, steps: int = 400, rate: float = 1.0,
@@ -141,7 +176,8 @@ def _fit_linear(features: list[np.ndarray], posterior: np.ndarray, steps: int =
     1, by proximal gradient steps; the penalty on the sum of the weights
     (in documents of evidence) leaves chance features at zero."""
     toxic, clean = _tally(features, posterior), _tally(features, 1 - posterior)
-    chosen = (toxic >= 1.5) & (toxic / posterior.sum() > 3 * (clean + 0.5) / (1 - posterior).sum())
+    many, few = posterior.sum(), (1 - posterior).sum()
+    chosen = (toxic >= max(1.5, 0.025 * many)) & (toxic / many > 10 * (clean + 0.5) / few)
     chosen[np.concatenate(_lexicons())] = True
     columns = np.flatnonzero(chosen)
     doc = np.repeat(np.arange(len(features)), [len(f) for f in features])
