@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from mattrix.functions.text import (
     capitalize,
     col_of,
-    collapse_ws,
     contains_any,
     first_match,
     is_blank,
@@ -217,8 +216,3 @@ def firmness_code(c: str | Column, levels=FIRMNESS_LEVELS) -> Column:
     """0-based position in the level list, -1 for anything else."""
     pos = F.array_position(F.array(*[F.lit(v) for v in levels]), col_of(c)) - 1
     return F.coalesce(pos, F.lit(-1)).cast("int")
-
-
-def clean_brand_key(c: str | Column) -> Column:
-    """Brand text as a dictionary key: white space collapsed, lower case."""
-    return F.lower(collapse_ws(c))

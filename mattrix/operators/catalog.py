@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mattrix.functions import fields, rules
-from mattrix.functions.text import collapse_ws, contains_any, is_blank
+from mattrix.functions.text import collapse_ws, contains_any
 from mattrix.operators.enrich import normalize_brands
 from mattrix.sources.schemas import CATALOG_COLUMNS, SPEC_FIELDS
 
@@ -324,11 +324,6 @@ def empty_variant_report(feed: DataFrame, by: str = "shop") -> tuple[DataFrame,
     return report, offenders
 
 
-def is_missing_brand(c: Column) -> Column:
-    return is_blank(c) | (F.lower(F.trim(c)) == "đang cập nhật")
-
-
-
 # Named price bands in VND, both ends inclusive: (name, low, high or None).
 PRICE_BANDS = [
     ("under_5m", 0, 5_000_000),

@@ -10,7 +10,6 @@ dictionary's size before shipping it to every executor.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

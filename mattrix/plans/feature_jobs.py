@@ -20,7 +20,7 @@ from mattrix.operators import features as feat
 from mattrix.session import new_output_dir, table
 from mattrix.sources import stores
 
-_STORES: dict[tuple[str, str], tuple[str, str]] = {}
+_STORES: dict[tuple, tuple[str, str]] = {}
 
 
 def build_feature_store(catalog: DataFrame, out_dir: str,
@@ -45,8 +45,15 @@ def build_feature_store(catalog: DataFrame, out_dir: str,
     return store_path, state_path
 
 
+def _store_key(spark: SparkSession, base: str) -> tuple:
+    """Names a catalog in this application; a changed one gets a new store."""
+    catalog = table(spark, base, "catalog_variants")
+    changed = catalog.agg(F.max("_metadata.file_modification_time")).first()[0]
+    return spark.sparkContext.applicationId, os.path.abspath(base), changed, *sorted(catalog.inputFiles())
+
+
 def _store_paths(spark: SparkSession, base: str) -> tuple[str, str]:
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    key = _store_key(spark, base)
     if key not in _STORES:
         _STORES[key] = build_feature_store(table(spark, base, "catalog_variants"),
                                            new_output_dir(spark, "feature_store"))
@@ -75,7 +82,7 @@ def build_features(spark: SparkSession, base: str) -> DataFrame:
     """Build and write a fresh feature store and state; return its rows.
     Serving jobs of this application read the fresh store from then on."""
     paths = build_feature_store(table(spark, base, "catalog_variants"), new_output_dir(spark, "feature_store"))
-    _STORES[(spark.sparkContext.applicationId, os.path.abspath(base))] = paths
+    _STORES[_store_key(spark, base)] = paths
     return stores.load_features(spark, paths[0]).select(*FEATURE_COLUMNS)
 
 

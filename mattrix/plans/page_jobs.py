@@ -24,8 +24,10 @@ def _pages(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "shop_pages")
 
 
-def _parsed(spark: SparkSession, base: str, kind: str, latest: bool = False) -> DataFrame:
+def _parsed(spark: SparkSession, base: str, kind: str, latest: bool = False, shop: str | None = None) -> DataFrame:
     pages = _pages(spark, base)
+    if shop:
+        pages = pages.where(F.col("shop") == shop)
     src = extract.latest_pages(pages) if latest else pages
     return extract.parse_pages(extract.usable(src, kind))
 
@@ -70,14 +72,14 @@ def _options(parsed: DataFrame) -> DataFrame:
 
 
 def split_dimension_label(spark: SparkSession, base: str) -> DataFrame:
-    det = _parsed(spark, base, "detail").filter(F.col("shop") == "demngon")
+    det = _parsed(spark, base, "detail", shop="demngon")
     opts = _options(det).filter(F.col("kind") == "option")
     size, thick = fields.dimension_label(F.col("label"))
     return opts.select("page_id", F.col("pos").alias("option_pos"), size.alias("size"), thick.alias("thickness"))
 
 
 def extract_paragraphs(spark: SparkSession, base: str) -> DataFrame:
-    det = _parsed(spark, base, "detail").filter(F.col("shop") == "demngon")
+    det = _parsed(spark, base, "detail", shop="demngon")
     return det.select("page_id", F.coalesce("description", F.lit("")).alias("description"))
 
 

@@ -76,10 +76,6 @@ NUMERIC_COLUMNS = ["rating", "reviews", "product_sold_number", "warranty",
                    "thickness", "price", "width", "length"]
 CATEGORICAL_COLUMNS = ["brand", "material_type", "category", "origin", "firmness"]
 
-# Serving columns kept beside the vectors in the feature store.
-SERVING_COLUMNS = ["variant_id", "product_name", "brand", "category", "material_type",
-                   "firmness", "price", "width", "length", "thickness", "image_url",
-                   "link", "popularity_score"]
 
 FEATURE_SCHEMA = StructType([
     StructField("variant_id", LongType()),

@@ -3,7 +3,6 @@ reloading never depends on row position."""
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,7 +34,3 @@ def save_state(state: DataFrame, path: str, mode: str = "errorifexists") -> str:
 def load_state(spark: SparkSession, path: str) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*[c.name for c in STATE_SCHEMA.fields])
-
-
-def state_path(store_path: str) -> str:
-    return os.path.join(store_path, "_state")
