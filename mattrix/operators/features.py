@@ -15,6 +15,7 @@ the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from mattrix.operators import catalog as cat
 
 # Tokens: maximal runs of two or more word characters (letters, digits, _).
 TOKEN = r"[\p{L}\p{N}_]{2,}"
+#: Characters of text whose term counts one task holds at most; they take some thirty times as much memory.
+PART_CHARS = 8_000_000
 SCALE_FEATURES = ["log_price", "log_reviews", "log_sold", "rating", "warranty", "thickness", "width", "length"]
 
 
@@ -60,10 +63,15 @@ def text_keys(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def doc_term_counts(rows: DataFrame, text_col: str) -> DataFrame:
     """Per distinct text: ``(_key, _mult, term, tf)``, where ``_mult`` is the
-    number of rows carrying that text."""
+    number of rows carrying that text.  Texts are dealt over more tasks the
+    more there is of them, because their terms take far more room than they do."""
+    chars = rows.agg(F.sum(F.length(text_col))).first()[0] or 0
+    parts = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(chars / PART_CHARS))
+    # Spark drops a repartition into the number that the grouping has anyway, and then merges parts by the size of their texts.
+    parts += parts == int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = (rows.filter(F.col(text_col).isNotNull())
              .groupBy(F.md5(F.col(text_col)).alias("_key"))
-             .agg(F.first(text_col).alias("_text"), F.count(F.lit(1)).alias("_mult")))
+             .agg(F.first(text_col).alias("_text"), F.count(F.lit(1)).alias("_mult")).repartition(parts, "_key"))
     toks = texts.select("_key", "_mult", F.regexp_extract_all(F.lower("_text"), F.lit(TOKEN), 0).alias("_toks"))
     return (toks.select("_key", "_mult", F.explode(with_bigrams(F.col("_toks"))).alias("term"))
             .groupBy("_key", "_mult", "term").agg(F.count(F.lit(1)).alias("tf")))
