@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mattrix.operators.offers import day_number
-from mattrix.streaming.serving import read_sink
+from mattrix.streaming.serving import FILES_PER_BATCH, read_sink
 
 
-def count_picks(spark: SparkSession, picks_path: str, schema, sink: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def count_picks(spark: SparkSession, picks_path: str, schema, sink: str, checkpoint: str, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Count the picks of each day and link that arrived in ``picks_path`` since
     the last run and write the counts that grew to ``sink``.
 

@@ -154,3 +154,12 @@ def test_a_refetched_page_changes_the_catalog_only_by_what_it_says(spark, sf001,
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
     once, twice = (sorted(map(repr, page_jobs.catalog_from_pages(spark, base).collect())) for base in (sf001, str(tmp_path)))
     assert once and once == twice
+
+
+def test_waiting_files_are_counted_in_one_batch(spark, tmp_path):
+    landing, counts = tmp_path / "landing", tmp_path / "counts"
+    picks = spark.range(50).selectExpr("timestamp'2026-01-01 12:00:00' picked_at", "concat('link', id % 2) link")
+    picks.repartition(5).write.parquet(str(landing))
+    trending.count_picks(spark, str(landing), picks.schema, str(counts), str(tmp_path / "checkpoint"))
+    assert [p.name for p in counts.iterdir() if p.name.startswith("batch_id")] == ["batch_id=0"]
+    assert [r.picks for r in trending.trending(spark, str(counts)).collect()] == [25, 25]
