@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+import time
 
+from mattrix.session import materialize
 from mattrix.sources import catalog_csv, feeds, stores
 from mattrix.sources.schemas import CATALOG_SCHEMA, FEED_SCHEMA
 
@@ -48,3 +50,17 @@ def test_feature_store_round_trip(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-store-"), "features")
     stores.save_features(df, path)
     assert stores.load_features(spark, path).collect() == df.collect()
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    before = files()
+    counts = materialize(spark.range(1000).selectExpr("id % 7 AS k").groupBy("k").count(), "counts")
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before
+    assert counts.count() == 7
