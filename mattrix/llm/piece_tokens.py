@@ -3,16 +3,18 @@
 A text's letters are merged pair by pair: an agenda holds every two neighbours
 that form a piece, best score first and leftmost among equals.  Merges never
 cross a place where no piece of the vocabulary reaches over, so texts are cut
-there and the ids of each stretch are kept for the next time it occurs.  What a
-batch brings for the first time is also encoded by the sentencepiece library,
-and must come out the same.
+there and the ids of each stretch are kept for the next time it occurs.  The
+stretches that a batch brings for the first time are merged side by side, one
+pair of each at a time.  They are also encoded by the sentencepiece library, and
+must come out the same.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -27,14 +29,13 @@ SPACE = "▁"
 #: Stretches after which a worker forgets those that it has not met again, and
 #: the greatest length of one that it keeps.
 KEPT_STRETCHES, KEPT_LETTERS = 400_000, 40
-#: Texts encoded at once.
-TEXTS_AT_ONCE = 1000
-NEVER = float("inf")
+#: Texts encoded at once, and stretches merged side by side.
+TEXTS_AT_ONCE, STRETCHES_AT_ONCE = 250, 4096
 
 
 class PieceMerger(dict):
-    """Ids (as 32-bit numbers in bytes) by stretch of text; missing stretches
-    are encoded when asked for, unless an older generation knows them.
+    """Ids (as 32-bit numbers in bytes) by stretch of text; texts add the
+    stretches that are missing, from an older generation if it knows them.
 
     Takes vocabularies of the merge type that leave texts as they are, but for
     a space in front, and write unknown letters byte by byte."""
@@ -56,43 +57,80 @@ class PieceMerger(dict):
         signs = {letter for letter in joined if not letter.isalnum()} - {SPACE}
         letter, sign, inner = ("[" + "".join(map(re.escape, sorted(s))) + "]" for s in (joined - signs - {SPACE}, signs, signs & follow))
         self.stretches = re.compile(
-            f"{SPACE}*(?:{sign}*(?:{letter}+(?:{inner}{sign}*)?)+|{sign}+)|{SPACE}+|.", re.DOTALL).findall
+            f"{SPACE}*(?:{sign}*(?:{letter}++(?:{inner}{sign}*+)?+)++|{sign}++)|{SPACE}++|.", re.DOTALL).findall
         self.fresh: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = self.older.get(stretch)
-        if ids is None:
-            ids = self.fresh[stretch] = array("i", self.merge(stretch)).tobytes()
-        if len(stretch) <= KEPT_LETTERS:
-            self[stretch] = ids
-        return ids
-
-    def merge(self, text: str) -> list[int]:
-        """Ids of ``text``, in which spaces are written as in the pieces."""
-        parts = self._merge_short(text) if len(text) <= KEPT_LETTERS else self._merge_long(text)
-        ids = []
-        for part in parts:
-            ids.extend([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])
-        return ids
-
-    def _merge_short(self, text: str) -> list[str]:
-        """Pieces of a short text: its agenda is a list that is searched anew
-        for each merge."""
-        parts, rank = list(text), self.ranks.get
-        agenda = [rank(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
-        while agenda and (best := min(agenda)) < NEVER:
-            k = agenda.index(best)
-            del agenda[k]
-            parts[k] = piece = parts[k] + parts.pop(k + 1)
-            if k:
-                agenda[k - 1] = rank(parts[k - 1] + piece, NEVER)
-            if k < len(agenda):
-                agenda[k] = rank(piece + parts[k + 1], NEVER)
-        return parts
-
-    def _merge_long(self, text: str) -> list[str]:
-        """Pieces of a text of any length: its agenda is a heap."""
+        # Pieces are numbered from 1; 0 is a place without one, or a letter that is none.
+        number = {piece: k for k, piece in enumerate(pieces, 1)}
+        self.letters = np.zeros(0x110000, dtype=np.int64)
+        for piece in pieces:
+            if len(piece) == 1:
+                self.letters[ord(piece)] = number[piece]
+        order = {rank: k for k, rank in enumerate(sorted(set(self.ranks.values())))}
+        pairs = sorted((number[piece[:k]] * (len(pieces) + 1) + number[piece[k:]], number[piece], order[self.ranks[piece]])
+                       for piece in pieces for k in range(1, len(piece)) if piece[:k] in number and piece[k:] in number)
+        # The last entry stands for pairs that form no piece.
+        self.pairs, self.formed, self.order = np.array([*pairs, (np.iinfo(np.int64).max, 0, len(order))], dtype=np.int64).T.copy()
+
+    def _learn(self, stretches: set[str]) -> dict[str, bytes]:
+        """Ids of ``stretches``, of which those of usual length are kept."""
+        ids = {stretch: self.older[stretch] for stretch in stretches if stretch in self.older}
+        new = sorted(stretches - ids.keys(), key=len)
+        short = bisect_right(new, KEPT_LETTERS, key=len)
+        fresh = {stretch: self._merge_long(stretch) for stretch in new[short:]}
+        for at in range(0, short, STRETCHES_AT_ONCE):
+            part = new[at:min(at + STRETCHES_AT_ONCE, short)]
+            merged = dict(zip(part, self._merge_short(part), strict=True))
+            self.update(merged)
+            fresh |= merged
+        self.update(ids)
+        self.fresh |= fresh
+        return ids | fresh
+
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Where ``pairs`` has each pair of pieces, its last place if nowhere."""
+        pair = left * (len(self.ids) + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, at, len(self.pairs) - 1)
+
+    def _merge_short(self, stretches: Sequence[str]) -> list[bytes]:
+        """Ids of short stretches: each has a row of places, and every round
+        merges the best pair of each row that has one left."""
+        lengths = np.fromiter(map(len, stretches), dtype=np.int64, count=len(stretches))
+        width = lengths.max() + 2  # an empty place at both ends
+        column = np.arange(width)
+        parts = np.zeros((len(stretches), width), dtype=np.int64)
+        parts[(column > 0) & (column <= lengths[:, None])] = self.letters[
+            np.frombuffer("".join(stretches).encode("utf-32-le"), dtype=np.uint32)]
+        unknown = ((parts > 0).sum(axis=1) < lengths).nonzero()[0]
+        parts = parts.ravel()
+        after, before = np.arange(1, len(parts) + 1), np.arange(-1, len(parts) - 1)
+        pairs = self._pair(parts, np.append(parts[1:], 0))
+        agenda = self.order[pairs]
+        rows, never = np.arange(len(stretches)), self.order[-1]
+        while True:
+            left = rows * width + agenda.reshape(-1, width)[rows].argmin(axis=1)
+            open_ = agenda[left] < never
+            rows, left = rows[open_], left[open_]
+            if not len(rows):
+                break
+            right = after[left]
+            parts[left], parts[right], agenda[right] = self.formed[pairs[left]], 0, never
+            after[left] = end = after[right]
+            before[end] = left
+            start = before[left]
+            for first, second in ((left, end), (start, left)):
+                pairs[first] = found = self._pair(parts[first], parts[second])
+                agenda[first] = self.order[found]
+        ids = np.fromiter(self.ids.values(), dtype=np.int32, count=len(self.ids))[parts[parts > 0] - 1].tobytes()
+        ends = (4 * np.cumsum((parts.reshape(-1, width) > 0).sum(axis=1))).tolist()
+        merged = [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
+        for k in unknown:
+            merged[k] = self._merge_long(stretches[k])
+        return merged
+
+    def _merge_long(self, text: str) -> bytes:
+        """Ids of a stretch of any length and any letters: its agenda is a heap."""
         parts, ranks = list(text), self.ranks
         after = list(range(1, len(parts) + 1))
         before = list(range(-1, len(parts) - 1))
@@ -112,11 +150,22 @@ class PieceMerger(dict):
                     heappush(agenda, (ranks[pair], left, pair))
             if (start := before[left]) >= 0 and (pair := parts[start] + piece) in ranks:
                 heappush(agenda, (ranks[pair], start, pair))
-        return [part for part in parts if part]
+        ids = array("i")
+        for part in filter(None, parts):
+            ids.extend([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])
+        return ids.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        text = SPACE + text.replace(" ", SPACE) if text else ""
-        return np.frombuffer(b"".join(map(self.__getitem__, self.stretches(text))), dtype=np.int32)
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        split = [self.stretches(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+        known = [list(map(self.get, stretches)) for stretches in split]
+        new = self._learn({stretch for stretches, ids in zip(split, known, strict=True)
+                           for stretch, found in zip(stretches, ids, strict=True) if found is None})
+        return [np.frombuffer(b"".join([new[stretch] if found is None else found for stretch, found in zip(stretches, ids, strict=True)]),
+                              dtype=np.int32) for stretches, ids in zip(split, known, strict=True)]
 
     def check(self) -> None:
         """Hold the stretches encoded since the last check against the library."""
@@ -154,7 +203,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.iloc[at:at + TEXTS_AT_ONCE]
-                ids = [merger.encode(text) for text in part["text"]]
+                ids = merger.encode_all(part["text"])
                 merger.check()
                 yield pd.DataFrame({"doc_id": part["doc_id"], "ids": ids,
                                     "decoded": [merger.library.decode(i.tolist()) for i in ids]})

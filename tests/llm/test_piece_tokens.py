@@ -53,3 +53,19 @@ def test_table_of_texts(spark, library):
     got = [(r.doc_id, tuple(r.ids), r.decoded) for r in encode_pieces(docs, MODEL).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert encode_pieces(docs.limit(0), MODEL).count() == 0
+
+
+def test_texts_are_merged_side_by_side(library, monkeypatch):
+    """New stretches of many texts take a few rounds together, in blocks that
+    split them anywhere, and equal the library's ids."""
+    monkeypatch.setattr(piece_tokens, "STRETCHES_AT_ONCE", 700)
+    with open(MODEL, "rb") as file:
+        merger = PieceMerger(file.read())
+    rounds, pair = [], merger._pair
+    monkeypatch.setattr(merger, "_pair", lambda left, right: rounds.append(len(left)) or pair(left, right))
+    texts = ["", *odd_texts(library, 3000), "x" * 500, "words and words"]
+    assert [ids.tolist() for ids in merger.encode_all(texts)] == library.encode(texts)
+    assert len(rounds) < len(merger.fresh) / 5
+    merger.check()
+    rounds.clear()
+    assert merger.encode_all(texts[-1:])[0].tolist() == library.encode(texts[-1]) and not rounds
